@@ -76,10 +76,13 @@ def fold_key(col: Column) -> Column:
     point, so supplementary-plane letters fold too.
     """
     src, dst, multi = _fold_tables()
-    multi_class = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in multi) + "]"
+    multi_chars = "".join(multi)
     multi_map = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
+    # A hash-set lookup per character; a regex class of these code points is
+    # far slower in Java.
+    has_multi = F.length(F.translate(col, multi_chars, "")) != F.length(col)
     expanded = F.when(
-        col.rlike(multi_class),
+        has_multi,
         F.array_join(
             F.transform(
                 F.regexp_extract_all(col, F.lit("(?s)."), 0),
@@ -106,3 +109,8 @@ def email_domain(key: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True for text that is empty once outer Unicode whitespace is removed."""
     return strip_ws(col) == F.lit("")
+
+
+def sql_whitespace_literal() -> str:
+    """The whitespace set as a SQL string literal, for reference queries."""
+    return "'" + WHITESPACE + "'"

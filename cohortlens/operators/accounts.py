@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import exact_key, fold_key
+from cohortlens.functions.text import exact_key, fold_key, sql_whitespace_literal
 from cohortlens.rules import Rules
 
 
@@ -111,3 +111,28 @@ def account_conflicts(accounts: DataFrame, rules: Rules) -> DataFrame:
             F.coalesce(F.col("owner"), F.lit("")).alias("owner"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the account_roster table.
+ACTIVE_ACCOUNTS_SQL = """
+SELECT row_no, company, status, owner
+FROM account_roster
+WHERE status = 'Ativo'
+"""
+
+COMPANY_STATUS_SETS_SQL = f"""
+SELECT lower(trim(company, {sql_whitespace_literal()})) AS exact_key,
+       bool_or(status IS NOT DISTINCT FROM 'Ativo') AS active
+FROM account_roster
+WHERE company IS NOT NULL
+GROUP BY 1
+"""
+
+OWNER_BY_NAME_SQL = f"""
+SELECT lower(trim(company, {sql_whitespace_literal()})) AS exact_key,
+       arg_max(coalesce(owner, 'nan'), row_no) AS owner,
+       min(row_no) AS first_row
+FROM account_roster
+WHERE status = 'Ativo' AND company IS NOT NULL
+GROUP BY 1
+"""

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from cohortlens.functions.cohorts import cohort_companies, first_company
 from cohortlens.functions.dates import invalid_date_reason, month_label, purchase_day
 from cohortlens.functions.numbers import progress_value
-from cohortlens.functions.text import display_text, email_domain, email_key, strip_ws
+from cohortlens.functions.text import (
+    display_text,
+    email_domain,
+    email_key,
+    sql_whitespace_literal,
+    strip_ws,
+)
 from cohortlens.operators.directory import join_directory
 from cohortlens.rules import Rules
 
@@ -274,3 +280,41 @@ def scorecard(adoption: DataFrame, activity: DataFrame) -> DataFrame:
             "lessons_per_member"
         ),
     )
+
+
+# Reference SQL (DuckDB) over lesson_consumption and the rule tables.
+STAFF_FLAG_SQL = f"""
+SELECT row_no,
+       coalesce(regexp_extract(trim(lower(email), {sql_whitespace_literal()}), '([^@]*)$', 1)
+                IN (SELECT domain FROM staff_domain), false) AS staff
+FROM lesson_consumption
+"""
+
+COMPANY_FROM_EMAIL_SQL = f"""
+SELECT row_no,
+       coalesce((SELECT h.company FROM email_hint h
+                 WHERE contains(trim(lower(c.email), {sql_whitespace_literal()}), h.needle)
+                 ORDER BY h.hint_rank LIMIT 1), '') AS hint
+FROM lesson_consumption c
+"""
+
+PURCHASE_MONTH_SQL = """
+SELECT row_no, purchase_day, coalesce(strftime(purchase_day, '%Y-%m'), '') AS month
+FROM (
+  SELECT row_no,
+         CASE WHEN regexp_full_match(purchase_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(purchase_date, '%d/%m/%Y') AS DATE) END AS purchase_day
+  FROM lesson_consumption
+)
+"""
+
+INVALID_PURCHASE_DATES_SQL = """
+SELECT row_no, purchase_date,
+       CASE WHEN regexp_full_match(purchase_date, '\\s*') THEN 'empty'
+            WHEN regexp_full_match(purchase_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN 'calendar'
+            ELSE 'format' END AS reason
+FROM lesson_consumption
+WHERE purchase_date IS NOT NULL
+  AND NOT coalesce(regexp_full_match(purchase_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   AND try_strptime(purchase_date, '%d/%m/%Y') IS NOT NULL, false)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import email_key
+from cohortlens.functions.text import email_key, sql_whitespace_literal
 
 
 def keyed_directory(directory: DataFrame) -> DataFrame:
@@ -70,3 +70,16 @@ def join_directory(facts: DataFrame, first: DataFrame) -> DataFrame:
     return joined.withColumn(
         "in_directory", F.coalesce(F.col("_in_dir"), F.lit(False))
     ).drop("_dir_key", "_in_dir")
+
+
+# Reference SQL (DuckDB): the first line per email key, null keys as one group.
+DIRECTORY_FIRST_SQL = f"""
+SELECT email_key, company, row_no AS first_row
+FROM (
+  SELECT trim(lower(email), {sql_whitespace_literal()}) AS email_key, company, row_no,
+         row_number() OVER (PARTITION BY trim(lower(email), {sql_whitespace_literal()})
+                            ORDER BY row_no) AS rn
+  FROM user_directory
+)
+WHERE rn = 1
+"""

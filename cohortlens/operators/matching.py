@@ -140,35 +140,98 @@ def _name_frame(names: DataFrame) -> DataFrame:
     )
 
 
-def status_match(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
-    """(name, active) for each distinct non-null ``name``.
+def _tiered(base: DataFrame, dims: AccountDimensions) -> DataFrame:
+    """Names with their exact and folded status and owner hits (null when none)."""
+    exact_status = dims.status_sets.select("exact_key", F.col("active").alias("exact_active"))
+    folded_status = dims.folded_status.select(
+        F.col("folded_key").alias("folded"), F.col("active").alias("folded_active")
+    )
+    exact_owner = dims.owners.select("exact_key", F.col("owner").alias("exact_owner"))
+    folded_owner = dims.folded_owners.select(
+        F.col("folded_key").alias("folded"), F.col("owner").alias("folded_owner")
+    )
+    return (
+        base.join(exact_status, "exact_key", "left")
+        .join(exact_owner, "exact_key", "left")
+        .join(folded_status, "folded", "left")
+        .join(folded_owner, "folded", "left")
+    )
+
+
+def _owner_keys(dims: AccountDimensions, n: int) -> DataFrame:
+    """Owner keys eligible for containment: (key, exact_key, owner, first_row)."""
+    return dims.owners.select(
+        fold_key(F.col("exact_key")).alias("key"), "exact_key", "owner", "first_row"
+    ).where(F.length("key") >= n)
+
+
+def _needs_status(tiered: DataFrame) -> Column:
+    return ~F.col("blank") & F.col("exact_active").isNull() & F.col("folded_active").isNull()
+
+
+def _needs_owner(tiered: DataFrame) -> Column:
+    return ~F.col("blank") & F.col("exact_owner").isNull() & F.col("folded_owner").isNull()
+
 
-    Rules, first that applies: blank is active; exact key known; folded key
-    known; an active folded key of min length inside the name; an excluded one
-    inside it; otherwise active.
+def _containment(tiered: DataFrame, dims: AccountDimensions, rules: Rules):
+    """Candidate pairs for the containment tiers of status and owner.
+
+    Returns (status_pairs, owner_pairs): status_pairs is (folded, key) with an
+    account folded key inside the name; owner_pairs is (folded, key) with an
+    owner key inside the name or the name inside it.  Both come from one
+    blocked join over the names that still need either answer.
     """
     n = rules.min_substring_len
-    base = _name_frame(names)
-    exact = dims.status_sets.select("exact_key", F.col("active").alias("exact_active"))
-    folded = dims.folded_status.select(
-        F.col("folded_key").alias("folded"), F.col("active").alias("folded_active")
+    open_names = (
+        tiered.where(_needs_status(tiered) | _needs_owner(tiered)).select("folded").distinct()
     )
-    tiered = base.join(exact, "exact_key", "left").join(folded, "folded", "left")
-    open_names = tiered.where(
-        ~F.col("blank") & F.col("exact_active").isNull() & F.col("folded_active").isNull()
-    ).select("folded").distinct()
-    keys = dims.folded_status.where(F.length("folded_key") >= n).select(
-        F.col("folded_key").alias("key"), "active"
+    status_keys = dims.folded_status.where(F.length("folded_key") >= n).select(
+        F.col("folded_key").alias("key")
     )
-    contained = (
-        contained_keys(open_names, keys, n)
+    owner_keys = _owner_keys(dims, n).select("key").distinct()
+    # Owner keys are folded keys of active accounts, so they are among the
+    # status keys; one forward join serves both tiers.
+    inside = contained_keys(open_names, status_keys, n).select("folded", "key")
+    around = containing_keys(open_names, owner_keys, n).select("folded", "key")
+    owner_pairs = inside.join(owner_keys, "key").unionByName(around).distinct()
+    return inside, owner_pairs
+
+
+def match_dimension(
+    names: DataFrame, dims: AccountDimensions, rules: Rules
+) -> DataFrame:
+    """(name, folded_key, active, owner) for each distinct non-null ``name``.
+
+    Status, first rule that applies: blank is active; exact key known; folded
+    key known; an active folded key of min length inside the name; an
+    excluded one inside it; otherwise active.  Owner: blank gives ''; exact
+    key; folded key; else among owner keys of min length containing or
+    contained in the folded name, the earliest account; else ''.
+    """
+    n = rules.min_substring_len
+    tiered = _tiered(_name_frame(names), dims)
+    status_pairs, owner_pairs = _containment(tiered, dims, rules)
+    key_status = dims.folded_status.select(F.col("folded_key").alias("key"), "active")
+    contained_status = (
+        status_pairs.join(key_status, "key")
         .groupBy("folded")
         .agg(
             F.bool_or("active").alias("any_active"),
             F.bool_or(~F.col("active")).alias("any_excluded"),
         )
     )
-    result = tiered.join(contained, "folded", "left")
+    earliest = _owner_keys(dims, n).groupBy("key").agg(
+        F.min(F.struct("first_row", "owner")).alias("pick")
+    )
+    contained_owner = (
+        owner_pairs.join(earliest, "key")
+        .groupBy("folded")
+        .agg(F.min("pick").alias("pick"))
+        .select("folded", F.col("pick.owner").alias("contained_owner"))
+    )
+    result = tiered.join(contained_status, "folded", "left").join(
+        contained_owner, "folded", "left"
+    )
     active = (
         F.when(F.col("blank"), F.lit(True))
         .when(F.col("exact_active").isNotNull(), F.col("exact_active"))
@@ -177,7 +240,22 @@ def status_match(names: DataFrame, dims: AccountDimensions, rules: Rules) -> Dat
         .when(F.col("any_excluded"), F.lit(False))
         .otherwise(F.lit(True))
     )
-    return result.select("name", active.alias("active"))
+    owner = F.when(F.col("blank"), F.lit("")).otherwise(
+        F.coalesce("exact_owner", "folded_owner", "contained_owner", F.lit(""))
+    )
+    return result.select(
+        "name", F.col("folded").alias("folded_key"), active.alias("active"), owner.alias("owner")
+    )
+
+
+def status_match(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
+    """(name, active) for each distinct non-null ``name``."""
+    return match_dimension(names, dims, rules).select("name", "active")
+
+
+def owner_match(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
+    """(name, owner) for each distinct non-null ``name``; '' when nothing matches."""
+    return match_dimension(names, dims, rules).select("name", "owner")
 
 
 def owner_candidates(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
@@ -188,67 +266,13 @@ def owner_candidates(names: DataFrame, dims: AccountDimensions, rules: Rules) ->
     folded key.
     """
     n = rules.min_substring_len
-    base = _name_frame(names)
-    exact = dims.owners.select("exact_key", F.col("owner").alias("exact_owner"))
-    folded = dims.folded_owners.select(
-        F.col("folded_key").alias("folded"), F.col("owner").alias("folded_owner")
-    )
-    open_names = (
-        base.join(exact, "exact_key", "left")
-        .join(folded, "folded", "left")
-        .where(~F.col("blank") & F.col("exact_owner").isNull() & F.col("folded_owner").isNull())
-        .select("name", "folded")
-    )
-    keys = dims.owners.select(
-        "exact_key", "owner", "first_row", fold_key(F.col("exact_key")).alias("key")
-    ).where(F.length("key") >= n)
-    # Keys sharing a folded key match the same names; only the earliest counts
-    # for the choice, but all are candidates.
-    folded_names = open_names.select("folded").distinct()
-    fkeys = keys.select("key").distinct()
-    pairs = (
-        contained_keys(folded_names, fkeys, n)
-        .unionByName(containing_keys(folded_names, fkeys, n))
-        .distinct()
-    )
-    return open_names.join(pairs, "folded").join(keys, "key").select(
-        "name", "exact_key", "owner", "first_row"
-    )
-
-
-def owner_match(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
-    """(name, owner) for each distinct non-null ``name``; '' when nothing matches."""
-    base = _name_frame(names)
-    exact = dims.owners.select("exact_key", F.col("owner").alias("exact_owner"))
-    folded = dims.folded_owners.select(
-        F.col("folded_key").alias("folded"), F.col("owner").alias("folded_owner")
-    )
-    chosen = (
-        owner_candidates(names, dims, rules)
-        .groupBy("name")
-        .agg(F.min(F.struct("first_row", "owner")).alias("pick"))
-        .select("name", F.col("pick.owner").alias("contained_owner"))
-    )
-    result = (
-        base.join(exact, "exact_key", "left")
-        .join(folded, "folded", "left")
-        .join(chosen, "name", "left")
-    )
-    owner = F.when(F.col("blank"), F.lit("")).otherwise(
-        F.coalesce("exact_owner", "folded_owner", "contained_owner", F.lit(""))
-    )
-    return result.select("name", owner.alias("owner"))
-
-
-def match_dimension(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
-    """(name, folded_key, active, owner) for each distinct non-null ``name``."""
-    distinct = names.where(F.col("name").isNotNull()).distinct()
-    status = status_match(distinct, dims, rules)
-    owners = owner_match(distinct, dims, rules)
+    tiered = _tiered(_name_frame(names), dims)
+    _, owner_pairs = _containment(tiered, dims, rules)
+    open_names = tiered.where(_needs_owner(tiered)).select("name", "folded")
     return (
-        distinct.join(status, "name")
-        .join(owners, "name")
-        .select("name", fold_key(F.col("name")).alias("folded_key"), "active", "owner")
+        open_names.join(owner_pairs, "folded")
+        .join(_owner_keys(dims, n), "key")
+        .select("name", "exact_key", "owner", "first_row")
     )
 
 

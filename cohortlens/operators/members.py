@@ -278,3 +278,21 @@ def pending_by_company(enriched: DataFrame, match: DataFrame) -> DataFrame:
     return grouped.join(owners, "company", "left").select(
         "company", "pending", "accessed", F.coalesce("_owner", F.lit("")).alias("owner")
     )
+
+
+# Reference SQL (DuckDB) over member_report.
+ACCESSED_FLAG_SQL = """
+SELECT row_no, last_access IS DISTINCT FROM 'Nunca acessou' AS accessed
+FROM member_report
+"""
+
+DISPLAY_TEXT_SQL = """
+SELECT row_no,
+       replace(coalesce(name, ''), '"', '&quot;') AS name,
+       replace(coalesce(email, ''), '"', '&quot;') AS email,
+       replace(coalesce(cohorts, ''), '"', '&quot;') AS cohorts,
+       replace(coalesce(last_access, ''), '"', '&quot;') AS last_access,
+       replace(coalesce(status, ''), '"', '&quot;') AS status,
+       replace(coalesce(created, ''), '"', '&quot;') AS created
+FROM member_report
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_pieces, is_recognised_piece
-from cohortlens.functions.text import email_key, is_blank
+from cohortlens.functions.text import email_key, is_blank, sql_whitespace_literal
 from cohortlens.operators.activity import activity_summary
 from cohortlens.sources.tables import REQUIRED_COLUMNS, Exports
 
@@ -108,3 +108,39 @@ def members_without_activity(adoption_base: DataFrame, activity: DataFrame) -> D
         .join(seen, "email_key", "left_anti")
         .select("row_no", "email_key", "company", "owner", "accessed")
     )
+
+
+# Reference SQL (DuckDB): window partitions treat nulls as equal, as the
+# copy rule requires.
+MEMBER_DUPLICATES_SQL = """
+SELECT row_no, first_row_no
+FROM (
+  SELECT row_no,
+         min(row_no) OVER (PARTITION BY name, email, cohorts, last_access, status, created)
+           AS first_row_no
+  FROM member_report
+)
+WHERE row_no > first_row_no
+"""
+
+ACTIVITY_DUPLICATES_SQL = """
+SELECT row_no, first_row_no
+FROM (
+  SELECT row_no,
+         min(row_no) OVER (PARTITION BY name, email, cohorts, content, progress, enrollment,
+                                        purchase_date, status) AS first_row_no
+  FROM lesson_consumption
+)
+WHERE row_no > first_row_no
+"""
+
+UNRECOGNIZED_COHORTS_SQL = f"""
+SELECT piece, count(DISTINCT row_no) AS rows
+FROM (
+  SELECT row_no, trim(p, {sql_whitespace_literal()}) AS piece
+  FROM (SELECT row_no, unnest(string_split(cohorts, ',')) AS p
+        FROM member_report WHERE cohorts IS NOT NULL)
+)
+WHERE piece <> '' AND NOT regexp_full_match(piece, '[0-9]+ - .+')
+GROUP BY piece
+"""

@@ -10,7 +10,7 @@ broadcast only after their row count is checked.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -40,6 +40,20 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(kept) if rows <= limit else kept
 
 
+def broadcast_if_small_tracked(df: DataFrame, kept: list) -> DataFrame:
+    out = broadcast_if_small(df)
+    kept.append(out)
+    return out
+
+
+def _keep(df: DataFrame, kept: list | None = None) -> DataFrame:
+    """Cache a dimension reused across many branches of one plan."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept is not None:
+        kept.append(cached)
+    return cached
+
+
 def as_of_text(day: dt.date) -> str:
     return day.strftime("%d/%m/%Y")
 
@@ -53,6 +67,7 @@ class AdoptionReport:
     rule_tables: RuleTables
     rules: Rules = field(default_factory=Rules)
     run_date: dt.date = field(default_factory=dt.date.today)
+    _batch_kept: list = field(default_factory=list, repr=False)
 
     @staticmethod
     def from_folder(
@@ -62,6 +77,29 @@ class AdoptionReport:
             spark, load_exports(spark, folder), load_rules(spark, folder), rules, run_date
         )
 
+    def prepare_for_batches(self) -> "AdoptionReport":
+        """Cache the lookups that every batch of new consumption rows reuses."""
+        self.__dict__["directory_first"] = _keep(self.directory_first)
+        self.account_dims
+        self.generic, self.staff_domains, self.hints, self.aliases
+        return self
+
+    def with_activity(self, activity: DataFrame) -> "AdoptionReport":
+        """The same report over another set of consumption rows, sharing lookups."""
+        other = AdoptionReport(
+            self.spark, replace(self.exports, activity=activity), self.rule_tables,
+            self.rules, self.run_date, self._batch_kept,
+        )
+        for name in ("generic", "staff_domains", "hints", "aliases", "account_dims", "directory_first"):
+            other.__dict__[name] = getattr(self, name)
+        other.__dict__["_batch_scoped"] = True
+        return other
+
+    def release_batches(self) -> None:
+        """Drop the caches made for batches handed to :meth:`with_activity`."""
+        while self._batch_kept:
+            self._batch_kept.pop().unpersist()
+
     @property
     def as_of(self) -> str:
         return as_of_text(self.run_date)
@@ -86,7 +124,14 @@ class AdoptionReport:
     # Dimensions.
     @cached_property
     def account_dims(self) -> AccountDimensions:
-        return AccountDimensions.build(self.exports.accounts, self.rules)
+        """Roster lookups, cached: each is read by several branches of the matcher."""
+        dims = AccountDimensions.build(self.exports.accounts, self.rules)
+        return AccountDimensions(
+            status_sets=_keep(dims.status_sets),
+            folded_status=_keep(dims.folded_status),
+            owners=_keep(dims.owners),
+            folded_owners=_keep(dims.folded_owners),
+        )
 
     @cached_property
     def directory_first(self) -> DataFrame:
@@ -100,7 +145,7 @@ class AdoptionReport:
     def member_name_set(self) -> DataFrame:
         """Spellings matched for members: cohort companies and directory companies."""
         directory = self.exports.directory.select(F.col("company").alias("name"))
-        return mem.member_names(self.member_base).unionByName(directory).distinct()
+        return _keep(mem.member_names(self.member_base).unionByName(directory).distinct())
 
     @cached_property
     def all_name_set(self) -> DataFrame:
@@ -108,7 +153,7 @@ class AdoptionReport:
         activity = self.activity_base.select(
             F.explode(cohort_companies(F.col("cohorts"), self.generic)).alias("name")
         )
-        return self.member_name_set.unionByName(activity).distinct()
+        return _keep(self.member_name_set.unionByName(activity).distinct())
 
     @cached_property
     def member_match(self) -> DataFrame:
@@ -143,7 +188,11 @@ class AdoptionReport:
 
     @cached_property
     def activity_match(self) -> DataFrame:
-        names = act.activity_names(self.activity_resolved)
+        if self.__dict__.get("_batch_scoped"):
+            names = _keep(act.activity_names(self.activity_resolved), self._batch_kept)
+            dim = match_dimension(names, self.account_dims, self.rules)
+            return broadcast_if_small_tracked(dim, self._batch_kept)
+        names = _keep(act.activity_names(self.activity_resolved))
         return broadcast_if_small(match_dimension(names, self.account_dims, self.rules))
 
     @cached_property

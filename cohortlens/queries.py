@@ -14,11 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import display_text, email_key as email_key_col
+from cohortlens.functions.text import (
+    display_text,
+    email_key as email_key_col,
+    is_blank,
+    sql_whitespace_literal,
+)
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import quality
+from cohortlens.operators import quality, sketches
+from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
     ambiguous_owner_matches as ambiguous_matches,
@@ -28,8 +34,11 @@ from cohortlens.operators.matching import (
     status_match,
 )
 from cohortlens.plans.report import AdoptionReport
+from cohortlens.plans.snapshot import snapshot_refresh as refresh_snapshot
+from cohortlens.plans.storage import fresh_folder, write_parquet
+from cohortlens.sources.publish import json_publish as publish_json, read_published
 from cohortlens.rules import Rules
-from cohortlens.sources.tables import load_exports, load_rules, read_table
+from cohortlens.sources.tables import load_exports, read_table
 
 # The team's settings: staff rows without a customer company are attributed
 # to the platform's own team and its internal owner.
@@ -42,6 +51,17 @@ def report(spark: SparkSession, folder: str) -> AdoptionReport:
 
 
 # Keys and per-row flags.
+EMAIL_KEY_SQL = f"""
+SELECT 'member_report' AS "table", row_no, trim(lower(email), {sql_whitespace_literal()}) AS email_key
+FROM member_report
+UNION ALL
+SELECT 'user_directory', row_no, trim(lower(email), {sql_whitespace_literal()}) FROM user_directory
+UNION ALL
+SELECT 'lesson_consumption', row_no, trim(lower(email), {sql_whitespace_literal()})
+FROM lesson_consumption
+"""
+
+
 def email_key(spark: SparkSession, folder: str) -> DataFrame:
     ex = load_exports(spark, folder, validate=False)
     parts = [
@@ -350,3 +370,78 @@ def activity_summary_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.input_validation(load_exports(spark, folder, validate=False))
+
+
+# Written tables and quarantines.  Each run writes into a fresh folder under
+# the session's shared checkpoint folder and returns the table read back.
+def member_enrichment_written(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "member_enrichment")
+    return write_parquet(mem.member_enrichment(report(spark, folder).members), out)
+
+
+def activity_enrichment_written(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "activity_enrichment")
+    return write_parquet(act.activity_enrichment(report(spark, folder).activity), out)
+
+
+def company_match_dimension_written(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "company_match_dimension")
+    return write_parquet(company_match_dimension(spark, folder), out)
+
+
+def _quarantine(spark: SparkSession, table: DataFrame, flagged: DataFrame, purpose: str) -> DataFrame:
+    """Write flagged rows and the remaining clean rows apart; return the flags."""
+    out = fresh_folder(spark, purpose)
+    flags = write_parquet(flagged, f"{out}/flagged")
+    write_parquet(table.join(flags.select("row_no"), "row_no", "left_anti"), f"{out}/clean")
+    return flags
+
+
+def activity_duplicates_written(spark: SparkSession, folder: str) -> DataFrame:
+    table = read_table(spark, folder, "lesson_consumption")
+    return _quarantine(spark, table, quality.duplicate_rows(table, act.ACTIVITY_TEXT), "activity_duplicates")
+
+
+def member_duplicates_written(spark: SparkSession, folder: str) -> DataFrame:
+    table = read_table(spark, folder, "member_report")
+    return _quarantine(spark, table, quality.duplicate_rows(table, mem.MEMBER_TEXT), "member_duplicates")
+
+
+def invalid_purchase_dates_written(spark: SparkSession, folder: str) -> DataFrame:
+    table = read_table(spark, folder, "lesson_consumption")
+    return _quarantine(spark, table, act.invalid_purchase_dates(table), "invalid_purchase_dates")
+
+
+# Publishing.
+def json_publish(spark: SparkSession, folder: str) -> DataFrame:
+    rows = report(spark, folder).activity_rows()
+    out = fresh_folder(spark, "activity_rows_json")
+    publish_json(rows, out)
+    return read_published(spark, out, rows.schema)
+
+
+def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_snapshot(spark, folder, fresh_folder(spark, "snapshot"), REPORT_RULES, REPORT_DATE)
+
+
+# Graph and estimates.
+def company_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    roster = (
+        r.exports.accounts.select(F.col("company").alias("name"))
+        .where(F.col("name").isNotNull() & ~is_blank(F.col("name")))
+    )
+    nodes = r.all_name_set.unionByName(roster).distinct()
+    return spelling_clusters(nodes, r.rules.min_substring_len)
+
+
+def approx_users_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_users_by_company(report(spark, folder).in_scope)
+
+
+def progress_median_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.progress_quantiles(report(spark, folder).in_scope)
+
+
+def frequent_contents(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_contents(report(spark, folder).in_scope)
