@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,30 +34,47 @@ def sniff(head: str) -> tuple[str, list[str]]:
     return delimiter, [h for h in first]
 
 
-def _open(path: str):
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_stream(inner)
-
-
-def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, delimiters, headers = [], [], []
-        for path in batch.column("path").to_pylist():
-            with _open(path) as stream:
-                raw = stream.read(HEAD_BYTES)
-            head = raw.decode("utf-8", errors="replace")
-            delimiter, header = sniff(head)
-            paths.append(path)
-            delimiters.append(delimiter)
-            headers.append(header)
-        yield pa.RecordBatch.from_pydict(
-            {"path": paths, "delimiter": delimiters, "header": headers},
-            schema=pa.schema(
-                [("path", pa.string()), ("delimiter", pa.string()), ("header", pa.list_(pa.string()))]
-            ),
+def _head_reader(head_bytes: int, head_chars: int):
+    """The per-partition function that reads file heads on the executors.
+
+    It is built as a closure holding everything it needs, so it ships to the
+    Python workers by value and needs nothing installed there but pyarrow.
+    """
+
+    def read_heads(batches):
+        import csv as csv_module
+        import io as io_module
+
+        import pyarrow as pa_module
+        from pyarrow import fs as pa_fs
+
+        bom = "\ufeff"
+        schema = pa_module.schema(
+            [
+                ("path", pa_module.string()),
+                ("delimiter", pa_module.string()),
+                ("header", pa_module.list_(pa_module.string())),
+            ]
         )
+        for batch in batches:
+            paths, delimiters, headers = [], [], []
+            for path in batch.column("path").to_pylist():
+                filesystem, inner = pa_fs.FileSystem.from_uri(path)
+                with filesystem.open_input_stream(inner) as stream:
+                    raw = stream.read(head_bytes)
+                text = raw.decode("utf-8", errors="replace")
+                text = text[len(bom):] if text.startswith(bom) else text
+                text = text[:head_chars]
+                delimiter = ";" if text.count(";") > text.count(",") else ","
+                reader = csv_module.reader(io_module.StringIO(text), delimiter=delimiter, quotechar='"')
+                paths.append(path)
+                delimiters.append(delimiter)
+                headers.append(list(next(reader, [])))
+            yield pa_module.RecordBatch.from_pydict(
+                {"path": paths, "delimiter": delimiters, "header": headers}, schema=schema
+            )
+
+    return read_heads
 
 
 def file_dialects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -74,7 +90,7 @@ def file_dialects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .load(list(paths))
         .select("path")
     )
-    return listing.mapInArrow(_read_heads, HEAD_SCHEMA)
+    return listing.mapInArrow(_head_reader(HEAD_BYTES, HEAD_CHARS), HEAD_SCHEMA)
 
 
 def _clean_header(name: str) -> str:
