@@ -8,6 +8,7 @@ import time from Python's ``unicodedata`` rather than written out by hand.
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from functools import lru_cache
@@ -42,9 +43,11 @@ def _fold_tables() -> tuple[str, str, dict[str, str]]:
     dst: list[str] = []
     multi: dict[str, str] = {}
     for cp in range(0x80, 0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
         ch = chr(cp)
+        # A non-ASCII character keeps something only through its
+        # decomposition; without one it is dropped.
+        if not unicodedata.decomposition(ch):
+            continue
         folded = fold_text(ch)
         if len(folded) == 1:
             src.append(ch)
@@ -77,7 +80,8 @@ def fold_key(col: Column) -> Column:
     """
     src, dst, multi = _fold_tables()
     multi_chars = "".join(multi)
-    multi_map = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
+    # One JSON literal, constant-folded into a map by the optimizer.
+    multi_map = F.from_json(F.lit(json.dumps(multi)), "map<string,string>")
     # A hash-set lookup per character; a regex class of these code points is
     # far slower in Java.
     has_multi = F.length(F.translate(col, multi_chars, "")) != F.length(col)

@@ -54,17 +54,28 @@ def short_substrings(col: Column, max_len: int) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), subs))
 
 
-def contained_keys(names: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+def _side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def contained_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool = False) -> DataFrame:
     """Pairs (folded, key) where ``key`` (length >= n) occurs inside ``folded``.
 
     ``names`` has a ``folded`` column, ``keys`` a ``key`` column plus any
-    payload columns, which are carried into the result.
+    payload columns, which are carried into the result.  Each key is indexed
+    under one of its n-grams; a name can only contain the key if it contains
+    that gram.  With ``small_keys`` (a checked bound on the key table) the
+    index is broadcast and the names are never shuffled, and the gram is the
+    one rarest among the keys; otherwise the gram is the one rarest among the
+    names and both sides are shuffled on the gram.
     """
     name_grams = names.select("folded", F.explode(ngrams(F.col("folded"), n)).alias("gram"))
-    gram_weight = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
     key_grams = keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
-    # Each key is indexed under its gram that the fewest names contain; a gram
-    # no name contains (weight 0) means the key can match nothing.
+    if small_keys:
+        weight_source = key_grams
+    else:
+        weight_source = name_grams
+    gram_weight = weight_source.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
     block = (
         key_grams.join(gram_weight, "gram", "left")
         .select("key", F.struct(F.coalesce("weight", F.lit(0)).alias("w"), "gram").alias("wg"))
@@ -73,16 +84,17 @@ def contained_keys(names: DataFrame, keys: DataFrame, n: int) -> DataFrame:
         .where(F.col("wg.w") > 0)
         .select("key", F.col("wg.gram").alias("gram"))
     )
+    # Grams are distinct per name and each key has one block gram, so every
+    # (name, key) pair appears once.
     hits = (
-        name_grams.join(block, "gram")
+        name_grams.join(_side(block, small_keys), "gram")
         .where(F.instr(F.col("folded"), F.col("key")) > 0)
         .select("folded", "key")
-        .distinct()
     )
-    return hits.join(keys, "key")
+    return hits.join(_side(keys, small_keys), "key")
 
 
-def containing_keys(names: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+def containing_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool = False) -> DataFrame:
     """Pairs (folded, key) where ``folded`` occurs inside ``key`` (length >= n)."""
     long_names = names.where(F.length("folded") >= n)
     short_names = names.where(F.length("folded") < n)
@@ -91,7 +103,7 @@ def containing_keys(names: DataFrame, keys: DataFrame, n: int) -> DataFrame:
     gram_weight = key_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
     name_block = (
         long_names.select("folded", F.explode(ngrams(F.col("folded"), n)).alias("gram"))
-        .join(gram_weight, "gram", "left")
+        .join(_side(gram_weight, small_keys), "gram", "left")
         .select("folded", F.struct(F.coalesce("weight", F.lit(0)).alias("w"), "gram").alias("wg"))
         .groupBy("folded")
         .agg(F.min("wg").alias("wg"))
@@ -99,15 +111,17 @@ def containing_keys(names: DataFrame, keys: DataFrame, n: int) -> DataFrame:
         .select("folded", F.col("wg.gram").alias("gram"))
     )
     long_hits = (
-        name_block.join(key_grams, "gram")
+        name_block.join(_side(key_grams, small_keys), "gram")
         .where(F.instr(F.col("key"), F.col("folded")) > 0)
         .select("folded", "key")
     )
     # Short names: equi-join to every short substring of every key.
-    key_subs = keys.select("key", F.explode(short_substrings(F.col("key"), n - 1)).alias("folded"))
-    short_hits = short_names.join(key_subs, "folded").select("folded", "key")
-    hits = long_hits.unionByName(short_hits).distinct()
-    return hits.join(keys, "key")
+    key_subs = keys.select(
+        "key", F.explode(short_substrings(F.col("key"), n - 1)).alias("folded")
+    )
+    short_hits = short_names.join(_side(key_subs, small_keys), "folded").select("folded", "key")
+    hits = long_hits.unionByName(short_hits)
+    return hits.join(_side(keys, small_keys), "key")
 
 
 @dataclass
@@ -118,6 +132,9 @@ class AccountDimensions:
     folded_status: DataFrame  # folded_key, active
     owners: DataFrame  # exact_key, owner, first_row
     folded_owners: DataFrame  # folded_key, owner
+    # True when the roster-derived tables are known to be within the
+    # broadcast bound, so joins ship them to every executor.
+    small: bool = False
 
     @staticmethod
     def build(accounts: DataFrame, rules: Rules) -> "AccountDimensions":
@@ -150,11 +167,12 @@ def _tiered(base: DataFrame, dims: AccountDimensions) -> DataFrame:
     folded_owner = dims.folded_owners.select(
         F.col("folded_key").alias("folded"), F.col("owner").alias("folded_owner")
     )
+    small = dims.small
     return (
-        base.join(exact_status, "exact_key", "left")
-        .join(exact_owner, "exact_key", "left")
-        .join(folded_status, "folded", "left")
-        .join(folded_owner, "folded", "left")
+        base.join(_side(exact_status, small), "exact_key", "left")
+        .join(_side(exact_owner, small), "exact_key", "left")
+        .join(_side(folded_status, small), "folded", "left")
+        .join(_side(folded_owner, small), "folded", "left")
     )
 
 
@@ -191,9 +209,10 @@ def _containment(tiered: DataFrame, dims: AccountDimensions, rules: Rules):
     owner_keys = _owner_keys(dims, n).select("key").distinct()
     # Owner keys are folded keys of active accounts, so they are among the
     # status keys; one forward join serves both tiers.
-    inside = contained_keys(open_names, status_keys, n).select("folded", "key")
-    around = containing_keys(open_names, owner_keys, n).select("folded", "key")
-    owner_pairs = inside.join(owner_keys, "key").unionByName(around).distinct()
+    small = dims.small
+    inside = contained_keys(open_names, status_keys, n, small).select("folded", "key")
+    around = containing_keys(open_names, owner_keys, n, small).select("folded", "key")
+    owner_pairs = inside.join(_side(owner_keys, small), "key").unionByName(around).distinct()
     return inside, owner_pairs
 
 
@@ -213,7 +232,7 @@ def match_dimension(
     status_pairs, owner_pairs = _containment(tiered, dims, rules)
     key_status = dims.folded_status.select(F.col("folded_key").alias("key"), "active")
     contained_status = (
-        status_pairs.join(key_status, "key")
+        status_pairs.join(_side(key_status, dims.small), "key")
         .groupBy("folded")
         .agg(
             F.bool_or("active").alias("any_active"),
@@ -224,7 +243,7 @@ def match_dimension(
         F.min(F.struct("first_row", "owner")).alias("pick")
     )
     contained_owner = (
-        owner_pairs.join(earliest, "key")
+        owner_pairs.join(_side(earliest, dims.small), "key")
         .groupBy("folded")
         .agg(F.min("pick").alias("pick"))
         .select("folded", F.col("pick.owner").alias("contained_owner"))

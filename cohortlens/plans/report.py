@@ -126,12 +126,16 @@ class AdoptionReport:
     def account_dims(self) -> AccountDimensions:
         """Roster lookups, cached: each is read by several branches of the matcher."""
         dims = AccountDimensions.build(self.exports.accounts, self.rules)
-        return AccountDimensions(
+        kept = AccountDimensions(
             status_sets=_keep(dims.status_sets),
             folded_status=_keep(dims.folded_status),
             owners=_keep(dims.owners),
             folded_owners=_keep(dims.folded_owners),
         )
+        # Every derived table has at most one row per roster name key, so the
+        # status-set count bounds them all.
+        kept.small = kept.status_sets.count() <= BROADCAST_ROW_LIMIT
+        return kept
 
     @cached_property
     def directory_first(self) -> DataFrame:
