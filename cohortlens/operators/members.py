@@ -151,20 +151,18 @@ def adoption_pct_by_company(membership: DataFrame) -> DataFrame:
 
 
 def adoption_summary(enriched: DataFrame, as_of: str) -> DataFrame:
-    """One row of headline adoption figures over all members."""
+    """One row of headline adoption figures over all members, in one pass."""
+    rows = _with_base_companies(enriched)
+    first = F.col("_first")
     base_flag = F.col("migrated") & F.col("active")
-    counts = enriched.agg(
-        F.count_if(base_flag).alias("total"),
-        F.count_if(base_flag & F.col("accessed")).alias("accessed"),
-        F.count_if(~F.col("in_directory")).alias("unmatched"),
-        F.count_if(~F.col("migrated")).alias("pending"),
+    counts = rows.agg(
+        F.count_distinct("_company").alias("companies"),
+        F.count_if(first & base_flag).alias("total"),
+        F.count_if(first & base_flag & F.col("accessed")).alias("accessed"),
+        F.count_if(first & ~F.col("in_directory")).alias("unmatched"),
+        F.count_if(first & ~F.col("migrated")).alias("pending"),
     )
-    companies = (
-        migrated_active_members(enriched)
-        .select(F.explode("companies").alias("company"))
-        .agg(F.count_distinct("company").alias("companies"))
-    )
-    return companies.crossJoin(counts).select(
+    return counts.select(
         "companies",
         "total",
         "accessed",
@@ -176,31 +174,42 @@ def adoption_summary(enriched: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def adoption_by_owner(enriched: DataFrame) -> DataFrame:
-    """Per owner of adoption-base or pending members: companies, figures, pending."""
-    base = migrated_active_members(enriched)
-    figures = base.groupBy("owner").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if("accessed").alias("accessed")
-    )
-    companies = (
-        base.select("owner", F.explode("companies").alias("company"))
-        .groupBy("owner")
-        .agg(F.count_distinct("company").alias("companies"))
+def _with_base_companies(enriched: DataFrame) -> DataFrame:
+    """Member rows, each adoption-base row once per distinct company it lists.
+
+    Adds ``_company`` (null outside the adoption base) and ``_first``, true on
+    exactly one output row per member row, so counts over ``_first`` count
+    members while distinct counts over ``_company`` count listed companies.
+    One pass over the members serves both.
+    """
+    base_flag = F.col("migrated") & F.col("active")
+    listed = F.when(base_flag, F.array_distinct("companies")).otherwise(
+        F.array().cast("array<string>")
     )
-    pending = pending_members(enriched).groupBy("owner").agg(F.count(F.lit(1)).alias("pending"))
-    owners = (
-        figures.select("owner")
-        .unionByName(pending.select("owner"))
-        .distinct()
-        .where(F.col("owner") != F.lit(""))
+    exploded = enriched.select("*", F.posexplode_outer(listed).alias("_pos", "_company"))
+    return exploded.withColumn("_first", F.coalesce(F.col("_pos") == 0, F.lit(True)))
+
+
+def adoption_by_owner(enriched: DataFrame) -> DataFrame:
+    """Per owner of adoption-base or pending members: companies, figures, pending.
+
+    One grouping over the members: adoption-base rows give the figures and
+    the distinct companies, pending rows the pending count.  Owners with only
+    pending members show zero figures; the '' owner is left out.
+    """
+    rows = _with_base_companies(enriched)
+    first = F.col("_first")
+    base_flag = F.col("migrated") & F.col("active")
+    grouped = rows.groupBy("owner").agg(
+        F.count_if(first & base_flag).alias("total"),
+        F.count_if(first & base_flag & F.col("accessed")).alias("accessed"),
+        F.count_distinct("_company").alias("companies"),
+        F.count_if(first & ~F.col("migrated")).alias("pending"),
     )
-    joined = (
-        owners.join(figures, "owner", "left")
-        .join(companies, "owner", "left")
-        .join(pending, "owner", "left")
-        .fillna(0, ["total", "accessed", "companies", "pending"])
+    kept = grouped.where(
+        (F.col("owner") != F.lit("")) & ((F.col("total") > 0) | (F.col("pending") > 0))
     )
-    return joined.select(
+    return kept.select(
         "owner",
         "companies",
         "total",
