@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,7 +229,9 @@ def match_dimension(
     contained in the folded name, the earliest account; else ''.
     """
     n = rules.min_substring_len
-    tiered = _tiered(_name_frame(names), dims)
+    # The tiered names feed the containment branches and the final join;
+    # caching them computes the four lookups once.
+    tiered = _tiered(_name_frame(names), dims).persist(StorageLevel.MEMORY_AND_DISK)
     status_pairs, owner_pairs = _containment(tiered, dims, rules)
     key_status = dims.folded_status.select(F.col("folded_key").alias("key"), "active")
     contained_status = (

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ from cohortlens.sources.publish import json_publish
 from cohortlens.sources.tables import load_exports, load_rules
 
 PUBLISHED = "_published"
+# Datasets written at the same time; each write is its own Spark job.
+PUBLISH_THREADS = 4
 MANIFEST = "manifest"
 
 
@@ -62,18 +65,25 @@ def snapshot_refresh(
     version = f"v-{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     base = f"{out}/{version}"
 
-    # Persist the two enriched tables once; all datasets read them.
-    members = write_parquet(report.members, f"{base}/_tables/members")
-    activity = write_parquet(report.activity, f"{base}/_tables/activity")
+    # Persist the two enriched tables once; all datasets read them.  The
+    # writes are independent Spark jobs, submitted together so small ones
+    # do not wait on large ones.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        members, activity = pool.map(
+            lambda item: write_parquet(item[0], f"{base}/_tables/{item[1]}"),
+            [(report.members, "members"), (report.activity, "activity")],
+        )
     report.__dict__["members"] = members
     report.__dict__["activity"] = activity
 
-    counts = []
-    for name, df in report.published().items():
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{base}/{name}"
         json_publish(df, path)
-        rows = spark.read.schema(df.schema).json(path).count()
-        counts.append((name, rows))
+        return name, spark.read.schema(df.schema).json(path).count()
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        counts = list(pool.map(publish, report.published().items()))
     as_of = as_of_text(run_date)
     manifest = spark.createDataFrame(
         [(n, r, as_of) for n, r in counts], "dataset string, rows bigint, as_of string"
