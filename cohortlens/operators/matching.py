@@ -18,7 +18,7 @@ key substrings of their length.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -55,11 +55,42 @@ def short_substrings(col: Column, max_len: int) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), subs))
 
 
+def _cached(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _side(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def contained_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool = False) -> DataFrame:
+def key_block(key_grams: DataFrame, gram_weight: DataFrame) -> DataFrame:
+    """(key, gram): each key's indexing gram, the one of least weight (ties by gram).
+
+    Keys whose every gram has weight 0 are dropped: no name holds that gram,
+    so no name can contain the key.
+    """
+    return (
+        key_grams.join(gram_weight, "gram", "left")
+        .select("key", F.struct(F.coalesce("weight", F.lit(0)).alias("w"), "gram").alias("wg"))
+        .groupBy("key")
+        .agg(F.min("wg").alias("wg"))
+        .where(F.col("wg.w") > 0)
+        .select("key", F.col("wg.gram").alias("gram"))
+    )
+
+
+def gram_weights(grams: DataFrame) -> DataFrame:
+    """(gram, weight): how many rows of an exploded (…, gram) table hold each gram."""
+    return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def contained_keys(
+    names: DataFrame,
+    keys: DataFrame,
+    n: int,
+    small_keys: bool = False,
+    block: DataFrame | None = None,
+) -> DataFrame:
     """Pairs (folded, key) where ``key`` (length >= n) occurs inside ``folded``.
 
     ``names`` has a ``folded`` column, ``keys`` a ``key`` column plus any
@@ -68,23 +99,13 @@ def contained_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool =
     that gram.  With ``small_keys`` (a checked bound on the key table) the
     index is broadcast and the names are never shuffled, and the gram is the
     one rarest among the keys; otherwise the gram is the one rarest among the
-    names and both sides are shuffled on the gram.
+    names and both sides are shuffled on the gram.  ``block`` is a prebuilt
+    (key, gram) index for ``keys``, when the caller keeps one.
     """
     name_grams = names.select("folded", F.explode(ngrams(F.col("folded"), n)).alias("gram"))
-    key_grams = keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
-    if small_keys:
-        weight_source = key_grams
-    else:
-        weight_source = name_grams
-    gram_weight = weight_source.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
-    block = (
-        key_grams.join(gram_weight, "gram", "left")
-        .select("key", F.struct(F.coalesce("weight", F.lit(0)).alias("w"), "gram").alias("wg"))
-        .groupBy("key")
-        .agg(F.min("wg").alias("wg"))
-        .where(F.col("wg.w") > 0)
-        .select("key", F.col("wg.gram").alias("gram"))
-    )
+    if block is None:
+        key_grams = keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
+        block = key_block(key_grams, gram_weights(key_grams if small_keys else name_grams))
     # Grams are distinct per name and each key has one block gram, so every
     # (name, key) pair appears once.
     hits = (
@@ -95,13 +116,32 @@ def contained_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool =
     return hits.join(_side(keys, small_keys), "key")
 
 
-def containing_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool = False) -> DataFrame:
-    """Pairs (folded, key) where ``folded`` occurs inside ``key`` (length >= n)."""
+def key_substrings(keys: DataFrame, n: int) -> DataFrame:
+    """(key, folded): every substring shorter than ``n`` of every key, '' included."""
+    return keys.select("key", F.explode(short_substrings(F.col("key"), n - 1)).alias("folded"))
+
+
+def containing_keys(
+    names: DataFrame,
+    keys: DataFrame,
+    n: int,
+    small_keys: bool = False,
+    key_grams: DataFrame | None = None,
+    gram_weight: DataFrame | None = None,
+    key_subs: DataFrame | None = None,
+) -> DataFrame:
+    """Pairs (folded, key) where ``folded`` occurs inside ``key`` (length >= n).
+
+    ``key_grams``, ``gram_weight`` and ``key_subs`` are prebuilt key-side
+    tables for ``keys``, when the caller keeps them.
+    """
     long_names = names.where(F.length("folded") >= n)
     short_names = names.where(F.length("folded") < n)
     # Long names: index each name under its gram rarest among the keys.
-    key_grams = keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
-    gram_weight = key_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("weight"))
+    if key_grams is None:
+        key_grams = keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
+    if gram_weight is None:
+        gram_weight = gram_weights(key_grams)
     name_block = (
         long_names.select("folded", F.explode(ngrams(F.col("folded"), n)).alias("gram"))
         .join(_side(gram_weight, small_keys), "gram", "left")
@@ -117,14 +157,30 @@ def containing_keys(names: DataFrame, keys: DataFrame, n: int, small_keys: bool
         .select("folded", "key")
     )
     # Short names: equi-join to every short substring of every key.
-    key_subs = keys.select(
-        "key", F.explode(short_substrings(F.col("key"), n - 1)).alias("folded")
-    )
+    if key_subs is None:
+        key_subs = key_substrings(keys, n)
     short_hits = short_names.join(_side(key_subs, small_keys), "folded").select("folded", "key")
     hits = long_hits.unionByName(short_hits)
     return hits.join(_side(keys, small_keys), "key")
 
 
+@dataclass
+class KeyIndex:
+    """Roster-side tables of the containment tiers, built once per roster.
+
+    They depend on the account keys only, so every match over the same
+    roster (members, consumption, each streamed batch) reuses them.
+    """
+
+    status_keys: DataFrame  # key: folded account keys of min length
+    status_block: DataFrame  # key, gram
+    owner_keys: DataFrame  # key: folded owner keys of min length
+    owner_grams: DataFrame  # key, gram
+    owner_gram_weight: DataFrame  # gram, weight
+    owner_subs: DataFrame  # key, folded
+    earliest: DataFrame  # key, pick (first_row, owner)
+
+
 @dataclass
 class AccountDimensions:
     """Status and owner lookups derived from the account roster."""
@@ -136,6 +192,37 @@ class AccountDimensions:
     # True when the roster-derived tables are known to be within the
     # broadcast bound, so joins ship them to every executor.
     small: bool = False
+    _indexes: dict = field(default_factory=dict, repr=False)
+
+    def key_index(self, n: int) -> KeyIndex:
+        """The containment tables for substring length ``n``, cached.
+
+        Only built for rosters within the broadcast bound; each table has at
+        most a few rows per roster key.
+        """
+        if n not in self._indexes:
+            status_keys = self.folded_status.where(F.length("folded_key") >= n).select(
+                F.col("folded_key").alias("key")
+            )
+            status_grams = status_keys.select(
+                "key", F.explode(ngrams(F.col("key"), n)).alias("gram")
+            )
+            owner_rows = _owner_keys(self, n)
+            owner_keys = owner_rows.select("key").distinct()
+            owner_grams = owner_keys.select("key", F.explode(ngrams(F.col("key"), n)).alias("gram"))
+            earliest = owner_rows.groupBy("key").agg(
+                F.min(F.struct("first_row", "owner")).alias("pick")
+            )
+            self._indexes[n] = KeyIndex(
+                status_keys=_cached(status_keys),
+                status_block=_cached(key_block(status_grams, gram_weights(status_grams))),
+                owner_keys=_cached(owner_keys),
+                owner_grams=_cached(owner_grams),
+                owner_gram_weight=_cached(gram_weights(owner_grams)),
+                owner_subs=_cached(key_substrings(owner_keys, n)),
+                earliest=_cached(earliest),
+            )
+        return self._indexes[n]
 
     @staticmethod
     def build(accounts: DataFrame, rules: Rules) -> "AccountDimensions":
@@ -204,15 +291,26 @@ def _containment(tiered: DataFrame, dims: AccountDimensions, rules: Rules):
     open_names = (
         tiered.where(_needs_status(tiered) | _needs_owner(tiered)).select("folded").distinct()
     )
-    status_keys = dims.folded_status.where(F.length("folded_key") >= n).select(
-        F.col("folded_key").alias("key")
-    )
-    owner_keys = _owner_keys(dims, n).select("key").distinct()
+    small = dims.small
+    if small:
+        idx = dims.key_index(n)
+        status_keys, owner_keys = idx.status_keys, idx.owner_keys
+        inside = contained_keys(open_names, status_keys, n, True, block=idx.status_block)
+        around = containing_keys(
+            open_names, owner_keys, n, True,
+            key_grams=idx.owner_grams, gram_weight=idx.owner_gram_weight, key_subs=idx.owner_subs,
+        )
+    else:
+        status_keys = dims.folded_status.where(F.length("folded_key") >= n).select(
+            F.col("folded_key").alias("key")
+        )
+        owner_keys = _owner_keys(dims, n).select("key").distinct()
+        inside = contained_keys(open_names, status_keys, n, False)
+        around = containing_keys(open_names, owner_keys, n, False)
+    inside = inside.select("folded", "key")
+    around = around.select("folded", "key")
     # Owner keys are folded keys of active accounts, so they are among the
     # status keys; one forward join serves both tiers.
-    small = dims.small
-    inside = contained_keys(open_names, status_keys, n, small).select("folded", "key")
-    around = containing_keys(open_names, owner_keys, n, small).select("folded", "key")
     owner_pairs = inside.join(_side(owner_keys, small), "key").unionByName(around).distinct()
     return inside, owner_pairs
 
@@ -242,9 +340,12 @@ def match_dimension(
             F.bool_or(~F.col("active")).alias("any_excluded"),
         )
     )
-    earliest = _owner_keys(dims, n).groupBy("key").agg(
-        F.min(F.struct("first_row", "owner")).alias("pick")
-    )
+    if dims.small:
+        earliest = dims.key_index(n).earliest
+    else:
+        earliest = _owner_keys(dims, n).groupBy("key").agg(
+            F.min(F.struct("first_row", "owner")).alias("pick")
+        )
     contained_owner = (
         owner_pairs.join(_side(earliest, dims.small), "key")
         .groupBy("folded")
