@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import fold_text
@@ -23,9 +25,11 @@ def names_df(spark, names):
     return spark.createDataFrame([(n,) for n in names], "name string")
 
 
-def resolve(spark, accounts, names, rules=RULES):
+def resolve(spark, accounts, names, rules=RULES, small=False):
     roster = spark.createDataFrame(accounts, "row_no bigint, company string, status string, owner string")
     dims = AccountDimensions.build(roster, rules)
+    # A roster known to be small takes the broadcast path with the shared key index.
+    dims.small = small
     dim = match_dimension(names_df(spark, names), dims, rules)
     return {r["name"]: (r["active"], r["owner"]) for r in dim.collect()}
 
@@ -115,7 +119,8 @@ def brute_force(accounts, names, rules=RULES):
     return out
 
 
-def test_blocked_join_agrees_with_nested_loops(spark):
+@pytest.mark.parametrize("small", [False, True])
+def test_blocked_join_agrees_with_nested_loops(spark, small):
     rng = random.Random(11)
     stems = ["Grupo", "Acme", "Borealis", "Cinder", "Ação", "Norte", "Sul", "Labs", "Têxtil", "ab", "x"]
     statuses = ["Ativo", "Churn", "Inativo", None, "ativo"]
@@ -130,7 +135,7 @@ def test_blocked_join_agrees_with_nested_loops(spark):
         for i in range(1, 60)
     ]
     names = sorted({spelling() for _ in range(300)} | {"Borea", "s", "", "  ", "東京"})
-    assert resolve(spark, accounts, names) == brute_force(accounts, names)
+    assert resolve(spark, accounts, names, small=small) == brute_force(accounts, names)
 
 
 def test_ambiguous_matches_and_overrides(spark):
