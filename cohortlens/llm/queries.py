@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, piece_codec, piece_counts, token_store
+from cohortlens.llm import language, piece_codec, piece_counts, repeats, token_store
 from cohortlens.plans.storage import fresh_folder
 
 
@@ -49,3 +49,11 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return piece_counts.count_pieces(documents(spark, folder), tokenizer_path("word_bpe_49k.json"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every 400-byte string that occurs more than once out of the documents."""
+    return repeats.remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.begin)").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -6,6 +6,7 @@ distinct segment and spread over the text with array lookups.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,7 +46,9 @@ def cut(offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     begins one too, so an empty document has one empty segment.
     """
     starts = offsets[:-1]
-    breaks = breaks[~np.isin(breaks, offsets)]
+    inside = np.ones(int(offsets[-1]) + 1, bool)
+    inside[offsets] = False
+    breaks = breaks[inside[breaks]]
     bounds = np.sort(np.concatenate([starts, breaks, offsets[-1:]]), kind="stable")
     first = np.arange(len(offsets)) + np.searchsorted(breaks, offsets)
     return bounds, first
@@ -55,7 +58,10 @@ def spread(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """The pieces flat[start : start + length], one after another."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+    kind = np.int32 if max(total, len(flat)) < 1 << 31 else np.int64
+    places = np.repeat((starts - (ends - lengths)).astype(kind), lengths)
+    places += np.arange(total, dtype=kind)
+    return flat[places]
 
 
 def totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -68,30 +74,40 @@ class SegmentTable:
     """Remembers what ``encode`` returned for each distinct segment.
 
     ``encode`` takes a list of byte strings and returns their ids in one flat
-    array and the number of ids of each.  Above ``limit`` distinct segments the
-    table starts afresh, which bounds its memory and changes no result.
+    array and the number of ids of each.  Above ``limit`` distinct segments only
+    those that most runs of text had are kept, which bounds the memory and
+    changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 650_000):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.slots: dict[bytes, int] = {}
         self.flat = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        keep = np.sort(np.argpartition(-self.uses, self.limit // 2)[: self.limit // 2])
+        keep = keep[self.uses[keep] > 1]
+        place = np.full(len(self.uses), -1, np.int64)
+        place[keep] = np.arange(len(keep))
+        self.slots = {w: n for w, n in zip(self.slots, place.tolist(), strict=True) if n >= 0}
+        self.flat = spread(self.flat, self.starts[keep], self.lengths[keep])
+        self.lengths = self.lengths[keep]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.ones(len(keep), np.int32)
 
     def find(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each segment's ids start in ``flat``, and how many there are."""
         if len(self.slots) > self.limit:
-            self._clear()
+            self._forget()
         column = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(bounds) - 1,
             [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(data))],
         ).dictionary_encode()
         words = column.dictionary.to_pylist()
-        slots = np.fromiter((self.slots.get(w, -1) for w in words), np.int64, len(words))
+        slots = np.fromiter(map(self.slots.get, words, itertools.repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
         if len(missing):
             new = [words[i] for i in missing]
@@ -102,5 +118,7 @@ class SegmentTable:
             self.starts = np.concatenate([self.starts, len(self.flat) + ends - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.flat = np.concatenate([self.flat, flat.astype(np.uint32)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
+        self.uses[slots] += 1
         slots = slots[column.indices.to_numpy(zero_copy_only=False)]
         return self.starts[slots], self.lengths[slots]
