@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, piece_codec, piece_counts, repeats, token_store
+from cohortlens.llm import jaccard_join, language, piece_codec, piece_counts, repeats, token_store
 from cohortlens.plans.storage import fresh_folder
 
 
@@ -57,3 +57,9 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.begin)").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams."""
+    found = jaccard_join.link_similar(documents(spark, folder), words=3, percent=90)
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")

@@ -74,11 +74,21 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64), np.cumprod(up), np.cumprod(down)
 
 
+def mix(names: np.ndarray) -> np.ndarray:
+    """Spread each name's bits over the whole number."""
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xBF58476D1CE4E5B9)):
+        names = (names ^ (names >> np.uint64(shift))) * np.uint64(factor)
+    return names ^ (names >> np.uint64(32))
+
+
 class Chunk:
     """The texts of a chunk, with prefix sums that name any string within a text."""
 
-    def __init__(self, column: pa.ChunkedArray):
+    def __init__(self, column: pa.ChunkedArray, alphabet: np.ndarray | None = None):
+        """``alphabet`` says what each byte counts as; by default as itself."""
         self.data, self.offsets = text_bytes(column.combine_chunks())
+        if alphabet is not None:
+            self.data = alphabet[self.data]
         longest = int(np.diff(self.offsets).max(initial=0))
         table, up, self.down = _powers(1 << max(16, longest.bit_length()))
         self.sums = np.zeros(len(self.data) + 1, np.uint64)
@@ -86,13 +96,10 @@ class Chunk:
             np.multiply(table[self.data[a:b]], up[: b - a], out=self.sums[a + 1 : b + 1])
         np.cumsum(self.sums, out=self.sums)
 
-    def names(self, at: np.ndarray, length: int) -> np.ndarray:
+    def names(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         document = np.searchsorted(self.offsets, at, side="right") - 1
         out = (self.sums[at + length] - self.sums[at]) * self.down[at - self.offsets[document]]
-        for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xBF58476D1CE4E5B9)):
-            out ^= out >> np.uint64(shift)
-            out *= np.uint64(factor)
-        return out ^ (out >> np.uint64(32))
+        return mix(out)
 
     def sampled(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions whose prefix lies within their document, and the prefixes' names."""
@@ -147,7 +154,7 @@ def _kind(level: int) -> np.dtype:
     return np.dtype({SAMPLES: "<u4", SUFFIXES: "<u8"}.get(level, ">u8"))
 
 
-def _name_batch(chunk: int, names: np.ndarray, buckets: int, level: int) -> pa.RecordBatch:
+def name_batch(chunk: int, names: np.ndarray, buckets: int, level: int) -> pa.RecordBatch:
     rows = list(split_names(names, buckets, level))
     return pa.RecordBatch.from_arrays(
         [
@@ -188,25 +195,25 @@ def compare_neighbours(table: pa.Table) -> pa.Table:
     )
 
 
-def _told(replies: pa.Table, level: int) -> np.ndarray:
+def told_names(replies: pa.Table, level: int) -> np.ndarray:
     blobs = [n for n, at in zip(replies.column("names").to_pylist(), replies.column("level").to_pylist(), strict=True) if at == level]
     return np.unique(np.frombuffer(b"".join(blobs), _kind(level)))
 
 
-def _copies(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def copied_rows(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Which texts have copies anywhere, and which of these another chunk stands for."""
     own = table.column("copy_name").to_numpy().view(np.uint64)
-    other = _among(own, _told(replies, OTHER_COPY))
-    return other | _among(own, _told(replies, KEPT_COPY)), other
+    other = among(own, told_names(replies, OTHER_COPY))
+    return other | among(own, told_names(replies, KEPT_COPY)), other
 
 
-def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
+def among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(names), bool)
     return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
 
 
-def _again(names: np.ndarray) -> np.ndarray:
+def again(names: np.ndarray) -> np.ndarray:
     """Whether each name occurs twice or more here."""
     order = np.argsort(names, kind="stable")
     ordered = names[order]
@@ -221,55 +228,69 @@ def _candidates(chunk: Chunk, replies: pa.Table, length: int) -> tuple[np.ndarra
     at, names = chunk.sampled(length)
     short = names.astype(np.uint32)
     # Short names may match by chance across buckets; that only adds candidates.
-    suffixes = chunk.suffixes(at[_among(short, _told(replies, SAMPLES)) | _again(names)], length)
+    suffixes = chunk.suffixes(at[among(short, told_names(replies, SAMPLES)) | again(names)], length)
     return suffixes, chunk.names(suffixes, length)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(doc_id, n_bytes, spans, kept) for every row of ``docs`` (doc_id, text).
+def deal_texts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of ``docs`` dealt to chunks, replies that tell chunks of copied texts, and all bytes.
 
-    A byte goes if a string of ``length`` bytes that covers it also starts at
-    another place, in the same document or any other; copies may overlap, and
-    all of them go.  Strings are compared in the input, not in what is left.
-    ``spans`` are the removed byte ranges (begin, end), ``kept`` the other
-    bytes in order, which may cut a character in two.  A null text is empty.
-    Rows that share id and text count as two documents, so both go.
+    Every string of a copied text repeats, so the copies in one chunk can stand
+    for all others.
     """
-    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    chunks = max(1, -(-size // chunk_bytes))
-    period, cover = difference_cover(length)
-    buckets = max(1, round(size * len(cover) / period / BUCKET_NAMES))
     text = F.coalesce("text", F.lit(""))
+    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(chunks)).cast("int").alias("chunk"),
+        F.pmod(F.xxhash64("doc_id", text), F.lit(max(1, -(-size // chunk_bytes)))).cast("int").alias("chunk"),
         F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text, F.octet_length(text)).alias("copy_name"),
     )
-    # Every string of a copied text repeats, so one chunk's copies stand for all.
     placed = dealt.groupBy("copy_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
     copied = placed.groupBy("copy_name").agg(F.min("chunk").alias("keeper"), F.sum("n").alias("n")).where("n > 1")
     copies = placed.join(copied.select("copy_name", "keeper"), "copy_name").select(
         "chunk", F.when(F.col("chunk") == F.col("keeper"), KEPT_COPY).otherwise(OTHER_COPY).alias("level"),
         F.unhex(F.lpad(F.hex("copy_name"), 16, "0")).alias("names"),
     )
+    return dealt, copies, size
+
+
+def to_chunks(*replies: DataFrame):
+    """Replies grouped by the chunk they are for."""
+    rows = functools.reduce(DataFrame.unionByName, replies)
+    return rows.select(F.col("chunk").alias("to_chunk"), "level", "names").groupBy("to_chunk")
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """(doc_id, n_bytes, spans, kept) for every row of ``docs`` (doc_id, text).
+
+    A byte goes if a string of ``length`` bytes that covers it also starts at
+    another place, in the same document or any other; copies may overlap, and
+    all of them go.  Strings are compared in the input, not in what is left.
+    ``spans`` are the removed byte ranges (begin, end), ``kept`` the other
+    bytes in order, which may cut a character in two.  A null text is empty.
+    Rows that share id and text count as two documents, so both go.
+    """
+    dealt, copies, size = deal_texts(docs, chunk_bytes)
+    period, cover = difference_cover(length)
+    buckets = max(1, round(size * len(cover) / period / BUCKET_NAMES))
 
     def sample(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.Table.from_batches([_name_batch(0, np.zeros(0, np.uint64), buckets, SAMPLES)])
-        chunk = Chunk(table.filter(pa.array(~_copies(table, replies)[1])).column("text"))
-        return pa.Table.from_batches([_name_batch(table.column("chunk")[0].as_py(), chunk.sampled(length)[1], buckets, SAMPLES)])
+            return pa.Table.from_batches([name_batch(0, np.zeros(0, np.uint64), buckets, SAMPLES)])
+        chunk = Chunk(table.filter(pa.array(~copied_rows(table, replies)[1])).column("text"))
+        return pa.Table.from_batches([name_batch(table.column("chunk")[0].as_py(), chunk.sampled(length)[1], buckets, SAMPLES)])
 
     def merge(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.Table.from_batches([_name_batch(0, np.zeros(0, np.uint64), buckets, SUFFIXES)])
-        chunk = Chunk(table.filter(pa.array(~_copies(table, replies)[1])).column("text"))
+            return pa.Table.from_batches([name_batch(0, np.zeros(0, np.uint64), buckets, SUFFIXES)])
+        chunk = Chunk(table.filter(pa.array(~copied_rows(table, replies)[1])).column("text"))
         names = _candidates(chunk, replies, length)[1]
-        return pa.Table.from_batches([_name_batch(table.column("chunk")[0].as_py(), names, buckets, SUFFIXES)])
+        return pa.Table.from_batches([name_batch(table.column("chunk")[0].as_py(), names, buckets, SUFFIXES)])
 
     def cut_out(table: pa.Table, replies: pa.Table) -> pa.Table:
-        copied, other = _copies(table, replies)
+        copied, other = copied_rows(table, replies)
         chunk = Chunk(table.filter(pa.array(~other)).column("text"))
         suffixes, names = _candidates(chunk, replies, length)
-        starts = suffixes[~_among(names, _told(replies, SUFFIXES))]
+        starts = suffixes[~among(names, told_names(replies, SUFFIXES))]
         steps = np.zeros(len(chunk.data) + 1, np.int32)
         np.add.at(steps, starts, 1)
         np.add.at(steps, starts + length, -1)
@@ -299,12 +320,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHU
 
     by_chunk = dealt.groupBy("chunk")
 
-    def told(*replies: DataFrame):
-        rows = functools.reduce(DataFrame.unionByName, replies)
-        return rows.select(F.col("chunk").alias("to_chunk"), "level", "names").groupBy("to_chunk")
-
-    samples = by_chunk.cogroup(told(copies)).applyInArrow(sample, NAMES_SCHEMA).groupBy("bucket").applyInArrow(compare_neighbours, REPLY_SCHEMA)
-    suffixes = by_chunk.cogroup(told(copies, samples)).applyInArrow(merge, NAMES_SCHEMA).groupBy("bucket").applyInArrow(compare_neighbours, REPLY_SCHEMA)
-    return by_chunk.cogroup(told(copies, samples, suffixes)).applyInArrow(
+    samples = by_chunk.cogroup(to_chunks(copies)).applyInArrow(sample, NAMES_SCHEMA).groupBy("bucket").applyInArrow(compare_neighbours, REPLY_SCHEMA)
+    suffixes = by_chunk.cogroup(to_chunks(copies, samples)).applyInArrow(merge, NAMES_SCHEMA).groupBy("bucket").applyInArrow(compare_neighbours, REPLY_SCHEMA)
+    return by_chunk.cogroup(to_chunks(copies, samples, suffixes)).applyInArrow(
         cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<begin:bigint,end:bigint>>, kept binary"
     )
