@@ -63,23 +63,26 @@ def ngrams(column: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]
     before = np.concatenate([[False], word])[:-1] & ~opens[:-1] if len(data) else word
     starts = np.flatnonzero(word & ~before)
     after = np.concatenate([word[1:], [False]]) & ~opens[1:] if len(data) else word
-    names = chunk.names(starts, np.flatnonzero(word & ~after) + 1 - starts)
-    document = np.searchsorted(offsets, starts, side="right") - 1
-    count = np.bincount(document, minlength=len(offsets) - 1)
-    size = np.minimum(count, words)
+    ends = np.flatnonzero(word & ~after) + 1
+    count = np.diff(np.searchsorted(starts, offsets))
+    names = chunk.names(starts, ends - starts, np.repeat(np.arange(len(count)), count))
     # Each n-gram starts at a word that has enough words behind it in its text.
-    place = np.arange(len(names)) - (np.cumsum(count) - count)[document]
-    at = np.flatnonzero(place <= (count - size)[document])
-    owner, grams = document[at], np.zeros(len(at), np.uint64)
+    size = np.where(count < words, np.minimum(count, 1), count - words + 1)
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(bounds[-1]) + np.repeat(np.cumsum(count) - count - bounds[:-1], size)
+    grams = np.full(len(at), 1, np.uint64)
+    short = np.repeat(count < words, size)
     for k in range(words):
-        inside = k < size[owner]
-        grams[inside] = mix(grams[inside] * np.uint64(0x9E3779B97F4A7C15) + names[at[inside] + k] + np.uint64(1))
-    order = np.lexsort((grams, owner))
-    owner, grams = owner[order], grams[order]
+        # In a text that is too short, the words that it lacks add nothing.
+        inside = at + k < np.repeat(np.cumsum(count), size) if short.any() else slice(None)
+        grams[inside] = grams[inside] * np.uint64(0x9E3779B97F4A7C15) + names[at[inside] + k]
+    grams = mix(grams)
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        grams[a:b].sort()
     new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    owner, grams = owner[new], grams[new]
-    return grams, np.searchsorted(owner, np.arange(len(offsets)))
+    new[1:] = grams[1:] != grams[:-1]
+    new[bounds[:-1][size > 0]] = True
+    return grams[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
 class CountTree:
@@ -164,10 +167,11 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
         shared[mine] |= again(grams[mine])
         common = np.concatenate([[0], np.cumsum(shared)])[bounds]
         able = (counts > 0) & (100 * np.diff(common) >= percent * counts)
-        set_names, keys, sets = [], [], []
+        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
+        set_names = mix(running[bounds[1:]] - running[bounds[:-1]] + counts.astype(np.uint64)).view(np.int64)
+        keys, sets = [], []
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             own = grams[a:b]
-            set_names.append(int(mix(np.array([own.sum(dtype=np.uint64) + np.uint64(b - a)]))[0].view(np.int64)) if b > a else None)
             # Any partner shares one of these: those found nowhere else come first.
             unshared = b - a - int(common[row + 1] - common[row])
             first = (b - a) - -(-percent * (b - a) // 100) + 1 - unshared
@@ -175,7 +179,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
             sets.append(own.tobytes() if able[row] else None)
         return pa.table(
             {
-                "doc_id": table.column("doc_id"), "n_ngrams": pa.array(counts, pa.int64()), "set_name": pa.array(set_names, pa.int64()),
+                "doc_id": table.column("doc_id"), "n_ngrams": pa.array(counts, pa.int64()), "set_name": pa.array(set_names, mask=counts == 0),
                 "keys": pa.array(keys, pa.list_(pa.int64())), "ngrams": pa.array(sets, pa.binary()),
             }
         )

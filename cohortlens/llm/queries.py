@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import jaccard_join, language, piece_codec, piece_counts, repeats, token_store
+from cohortlens.llm import (
+    decontaminate, jaccard_join, language, line_dedup, piece_codec, piece_counts, quality_rules, repeats, site_quality, token_store,
+)
 from cohortlens.plans.storage import fresh_folder
 
 
@@ -63,3 +65,27 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     found = jaccard_join.link_similar(documents(spark, folder), words=3, percent=90)
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of every document and whether the rules' votes keep it."""
+    return quality_rules.judge_quality(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability"
+    )
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of three or more lines that occurred before."""
+    return line_dedup.remove_repeated_lines(documents(spark, folder)).select("doc_id", "n_removed", "text")
+
+
+def site_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is good enough, by its words and its site."""
+    docs = documents(spark, folder)
+    words = site_quality.learn_words(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return site_quality.classify_quality(docs, words).select("doc_id", "kept", "bad_probability", "evidence", "site_share")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it is."""
+    return decontaminate.find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -96,8 +96,10 @@ class Chunk:
             np.multiply(table[self.data[a:b]], up[: b - a], out=self.sums[a + 1 : b + 1])
         np.cumsum(self.sums, out=self.sums)
 
-    def names(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-        document = np.searchsorted(self.offsets, at, side="right") - 1
+    def names(self, at: np.ndarray, length: int | np.ndarray, document: np.ndarray | None = None) -> np.ndarray:
+        """Names of the strings of ``length`` bytes at the positions ``at`` (in given documents)."""
+        if document is None:
+            document = np.searchsorted(self.offsets, at, side="right") - 1
         out = (self.sums[at + length] - self.sums[at]) * self.down[at - self.offsets[document]]
         return mix(out)
 
