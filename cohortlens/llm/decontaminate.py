@@ -26,20 +26,19 @@ RADIUS = 15
 BROADCAST_SHINGLES = 1_000_000
 
 
-def shingles(text: Column) -> Column:
-    """Names of a text's word shingles in order; empty if it has too few words."""
-    words = F.array_remove(F.split(F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     "), " "), "")
-    return words
-
-
 def _named(df: DataFrame, *keep: str) -> DataFrame:
-    """Adds ``grams``, the names of the shingles of the column ``text``."""
+    """``keep`` and ``grams``, the names of the shingles of ``text``; null if it has too few words.
+
+    Don't filter or plainly explode ``grams``: such conditions are pushed below
+    this projection, where they split the text again for every shingle.
+    """
+    split = F.array_remove(F.split(F.translate(F.lower("text"), "\t\n\x0b\x0c\r", "     "), " "), "")
     words = F.col("gram_words")
     names = F.when(
         F.size(words) >= WORDS,
         F.transform(F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)])),
     )
-    return df.select(*keep, shingles(F.col("text")).alias("gram_words")).select(*keep, names.alias("grams")).where(F.col("grams").isNotNull())
+    return df.select(*keep, split.alias("gram_words")).select(*keep, names.alias("grams"))
 
 
 def _weighted(grams: str) -> Column:
@@ -47,14 +46,11 @@ def _weighted(grams: str) -> Column:
     return F.transform(grams, lambda x, i: F.xxhash64(x, F.size(F.filter(F.slice(grams, 1, i), lambda y: y == x))))
 
 
-def _fingerprints(df: DataFrame, *keys: str) -> DataFrame:
-    """Adds ``print``, the SimHash of ``grams``: the majority of each bit over all shingles."""
-    votes = [F.sum(F.when(F.getbit("gram", F.lit(bit)) == 1, 1).otherwise(-1)).alias(f"bit_{bit}") for bit in range(64)]
-    counted = df.select(*keys, F.explode("grams").alias("gram")).groupBy(*keys).agg(*votes)
-    value = F.lit(0).cast("bigint")
-    for bit in range(64):
-        value = value.bitwiseOR(F.when(F.col(f"bit_{bit}") > 0, F.shiftleft(F.lit(1).cast("bigint"), bit)).otherwise(F.lit(0).cast("bigint")))
-    return counted.select(*keys, value.alias("print"))
+#: SimHash of ``grams``: each bit as most shingles have it.
+FINGERPRINT = """
+aggregate(sequence(0, 63), 0L, (found, b) ->
+  found | if(2 * size(filter(grams, g -> getbit(g, b) = 1)) > size(grams), shiftleft(1L, b), 0L))
+"""
 
 
 def _blocks(value: str) -> Column:
@@ -72,12 +68,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hold nothing and are never found.
     """
     name = F.xxhash64("doc_id", "text")
-    items = _named(benchmark, "item_id").groupBy("grams").agg(F.collect_set("item_id").alias("item_ids")).withColumn("item", F.xxhash64("grams")).persist()
+    items = _named(benchmark, "item_id").where(F.col("grams").isNotNull()).groupBy("grams").agg(F.collect_set("item_id").alias("item_ids")).withColumn("item", F.xxhash64("grams")).persist()
     anchors = items.select(F.posexplode("grams").alias("at_item", "gram"), F.size("grams").alias("n_grams")).distinct()
     if anchors.count() <= BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
     windows = (
-        _named(docs.withColumn("doc_name", name), "doc_name").select("doc_name", F.posexplode("grams").alias("at", "gram"))
+        _named(docs.withColumn("doc_name", name), "doc_name").select("doc_name", F.posexplode_outer("grams").alias("at", "gram"))
         .join(anchors, "gram")
         .select("doc_name", F.greatest(F.col("at") - F.col("at_item"), F.lit(0)).alias("first"), "n_grams").distinct()
         .groupBy("doc_name").agg(F.collect_list(F.struct("first", "n_grams")).alias("windows"))
@@ -91,14 +87,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     looked_at = held.withColumn("window", F.xxhash64("grams"))
     distinct = looked_at.groupBy("window", "n_grams").agg(F.any_value("grams").alias("grams"))
     near = [0] + [sum(1 << b for b in bits) for n in range(1, RADIUS // BLOCKS + 1) for bits in itertools.combinations(range(BLOCK_BITS), n)]
-    item_prints = _fingerprints(items, "item").join(items.select("item", "grams", F.size("grams").alias("n_grams")), "item")
+    item_prints = items.select("item", F.size("grams").alias("n_grams"), F.expr(FINGERPRINT).alias("print"))
     filed = (
         item_prints.select("item", "n_grams", F.col("print").alias("item_print"), F.posexplode(_blocks("print")).alias("block", "part"))
         .withColumn("flip", F.explode(F.array(*map(F.lit, near))))
         .select("item", "n_grams", "item_print", "block", F.col("part").bitwiseXOR(F.col("flip")).alias("part"))
     )
     pairs = (
-        _fingerprints(distinct, "window", "n_grams").select("window", "n_grams", "print", F.posexplode(_blocks("print")).alias("block", "part"))
+        distinct.select("window", "n_grams", F.expr(FINGERPRINT).alias("print")).select("window", "n_grams", "print", F.posexplode(_blocks("print")).alias("block", "part"))
         .join(filed, ["n_grams", "block", "part"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("window", "n_grams", "item").distinct()

@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .where(F.size("lines") >= LINES)
         .select(
             "doc_id", "name",
-            F.posexplode(F.transform(
+            # The outer form keeps conditions on the windows from being checked line by line.
+            F.posexplode_outer(F.transform(
                 F.sequence(F.lit(0), F.size("lines") - LINES),
                 lambda i: F.when(
                     F.concat(*[F.get("lines", i + k) for k in range(LINES)]).rlike(r"\S"),

@@ -92,11 +92,11 @@ def votes() -> dict[str, Column]:
 def estimate(counts: Sequence[tuple[tuple[int, ...], int]], rules: int) -> tuple[float, list[tuple[float, float]]]:
     """Share of good texts, and each rule's chance to vote for a good and for a bad text.
 
-    ``counts`` has the number of texts with each combination of votes.  A rule
-    is never taken to be worse than a coin, which keeps the two classes apart.
+    ``counts`` has the number of texts with each combination of votes.  The
+    estimate starts from the belief that a vote against a text is right.  A rule
+    is never taken to prefer bad texts, which keeps the two classes apart.
     """
-    weight = lambda vote: [1.0 if v > 0 else 0.0 for v in vote]
-    belief = [0.95 if sum(vote) > 0 and -1 not in vote else 0.2 for vote, _ in counts]
+    belief = [0.05 if -1 in vote else 0.95 for vote, _ in counts]
     share, chances = 0.5, [(0.9, 0.1)] * rules
     for _ in range(ROUNDS):
         total = sum(n for _, n in counts)
@@ -108,9 +108,9 @@ def estimate(counts: Sequence[tuple[tuple[int, ...], int]], rules: int) -> tuple
             for b, (vote, n) in zip(belief, counts, strict=True):
                 if vote[j]:
                     for side, part in ((0, b), (1, 1 - b)):
-                        sums[side][0] += part * n * weight(vote)[j]
+                        sums[side][0] += part * n * (vote[j] > 0)
                         sums[side][1] += part * n
-            chances.append((max(0.5, sums[0][0] / sums[0][1]), min(0.5, sums[1][0] / sums[1][1])))
+            chances.append(tuple(sorted((sums[0][0] / sums[0][1], sums[1][0] / sums[1][1]), reverse=True)))
         belief = [1 / (1 + math.exp(-log_odds(share, chances, vote))) for vote, _ in counts]
     return share, chances
 
