@@ -32,7 +32,7 @@ def _named(df: DataFrame, *keep: str) -> DataFrame:
     Don't filter or plainly explode ``grams``: such conditions are pushed below
     this projection, where they split the text again for every shingle.
     """
-    split = F.array_remove(F.split(F.translate(F.lower("text"), "\t\n\x0b\x0c\r", "     "), " "), "")
+    split = F.array_remove(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), "")
     words = F.col("gram_words")
     names = F.when(
         F.size(words) >= WORDS,

@@ -25,7 +25,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 ROUNDS = 50
-WHITE = " \t\n\x0b\x0c\r"
+WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
 #: Each rule's figure, and up to where it speaks for a text and from where against it.
@@ -39,20 +39,18 @@ RULES: dict[str, tuple[str, float, float]] = {
 }
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _count(text: Column, characters: str) -> Column:
+    """How many of the characters of a pattern's class a text has."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("bigint")
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """Figures of every row of ``docs`` (doc_id, text); null texts have no words."""
     text = F.coalesce("text", F.lit(""))
-    spaced = F.translate(text, WHITE, " " * len(WHITE))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.array_remove(F.split(spaced, " "), "").alias("words"), lines.alias("lines"),
-        F.length(F.replace(spaced, F.lit(" "), F.lit(""))).cast("bigint").alias("word_chars"),
-        _without(text, SYMBOLS).cast("bigint").alias("n_symbols"),
-        _without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("bigint").alias("n_capitals"),
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.array_remove(F.split(text, WHITE), "").alias("words"), lines.alias("lines"),
+        _count(text, SYMBOLS).alias("n_symbols"), _count(text, "A-Z").alias("n_capitals"),
     )
     words = F.col("words")
     windows = F.when(
@@ -60,7 +58,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])),
     )
     counted = split.select(
-        "doc_id", "word_chars", "n_symbols", "n_capitals", F.size("words").cast("bigint").alias("n_words"), F.size("lines").cast("bigint").alias("n_lines"),
+        "doc_id", F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"), "n_symbols", "n_capitals", F.size("words").cast("bigint").alias("n_words"), F.size("lines").cast("bigint").alias("n_lines"),
         F.size(F.array_distinct("words")).cast("bigint").alias("n_distinct"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"), windows.alias("windows"),
     )
