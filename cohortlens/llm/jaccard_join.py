@@ -38,9 +38,9 @@ from cohortlens.plans.storage import fresh_folder
 WORDS = 5
 PERCENT = 80
 #: Groups that n-grams are hashed into, and children of an R-tree node.
-GROUPS = 64
+GROUPS = 256
 FANOUT = 16
-#: N-grams of the documents that one tile holds, about.
+#: N-grams and group counts of the documents that one tile holds, about.
 TILE_NGRAMS = 1_000_000
 #: Bytes of text for each n-gram that a sorting task holds, about.
 BUCKET_BYTES = 12_000_000
@@ -199,7 +199,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
         blocks.select(F.col("node").alias("set_name"), F.col("component").alias("block")), "set_name"
     )
     tiles = (
-        members.groupBy("block").agg(F.sum("n_ngrams").alias("n"))
+        members.groupBy("block").agg(F.sum(F.col("n_ngrams") + GROUPS).alias("n"))
         .select("block", F.ceil(F.col("n") / TILE_NGRAMS).cast("int").alias("tiles"))
     )
     mine = F.pmod(F.hash("set_name"), F.col("tiles"))
