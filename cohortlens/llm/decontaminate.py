@@ -18,6 +18,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.plans.storage import fresh_folder, write_parquet
+
 WORDS = 5
 SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS = 4, 16
@@ -84,7 +86,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", F.col("w.first").alias("first"), F.col("w.n_grams").alias("n_grams"), F.slice("grams", F.col("w.first") + 1, F.col("w.n_grams")).alias("grams"))
     )
     # Equal windows, of which common passages have many, are compared once.
-    looked_at = held.withColumn("window", F.xxhash64("grams"))
+    looked_at = write_parquet(held.withColumn("window", F.xxhash64("grams")), fresh_folder(docs.sparkSession, "benchmark_windows"))
     distinct = looked_at.groupBy("window", "n_grams").agg(F.any_value("grams").alias("grams"))
     near = [0] + [sum(1 << b for b in bits) for n in range(1, RADIUS // BLOCKS + 1) for bits in itertools.combinations(range(BLOCK_BITS), n)]
     item_prints = items.select("item", F.size("grams").alias("n_grams"), F.expr(FINGERPRINT).alias("print"))
