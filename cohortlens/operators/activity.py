@@ -25,6 +25,7 @@ from cohortlens.functions.text import (
     strip_ws,
 )
 from cohortlens.operators.directory import join_directory
+from cohortlens.operators.members import top_owner
 from cohortlens.rules import Rules
 
 ACTIVITY_TEXT = [
@@ -111,6 +112,26 @@ def activity_names(resolved: DataFrame) -> DataFrame:
     return resolved.select(F.col("company").alias("name")).distinct()
 
 
+def possible_names(
+    activity: DataFrame, directory: DataFrame, generic: list[str],
+    hints: Sequence[tuple[str, str]], aliases: Sequence[tuple[str, str]], rules: Rules,
+) -> DataFrame:
+    """Every company spelling that consumption rows can resolve to, as ``name``.
+
+    Built from the distinct cohort texts, the directory and the rules, so the
+    rows needn't be resolved before their companies are matched.  Some names may
+    belong to no row.
+    """
+    cohort = activity.select("cohorts").distinct().select(
+        first_company(cohort_companies(F.col("cohorts"), generic)).alias("name")
+    )
+    fixed = sorted({company for _, company in hints} | {rules.staff_company, ""})
+    rest = activity.sparkSession.createDataFrame([(name,) for name in fixed], "name string")
+    listed = cohort.unionByName(directory.select(F.col("company").alias("name")).distinct())
+    shown = listed.select(display_text(F.col("name")).alias("name")).unionByName(rest)
+    return shown.select(alias_rewrite(F.col("name"), aliases).alias("name")).distinct()
+
+
 def enrich_activity(resolved: DataFrame, match: DataFrame, rules: Rules) -> DataFrame:
     """Join resolved rows to the (name, active, owner) dimension; add scope."""
     dim = match.select(
@@ -165,17 +186,22 @@ def activity_rows(in_scope: DataFrame) -> DataFrame:
 
 
 def activity_by_company(in_scope: DataFrame) -> DataFrame:
-    """Per company: modal owner, rows, distinct users and distinct contents."""
-    return (
+    """Per company: modal owner, rows, distinct users and distinct contents.
+
+    Equal (company, owner, user, content) rows are counted first; both the
+    owner's and the other figures come from these counts.
+    """
+    rows = (
         in_scope.where(F.col("company") != F.lit(""))
-        .groupBy("company")
-        .agg(
-            F.mode("owner", True).alias("owner"),
-            F.count(F.lit(1)).alias("total"),
-            F.count_distinct("email_key").alias("users"),
-            F.count_distinct("content").alias("contents"),
-        )
+        .groupBy("company", "owner", "email_key", "content").agg(F.count(F.lit(1)).alias("n"))
+    )
+    figures = rows.groupBy("company").agg(
+        F.sum("n").alias("total"),
+        F.count_distinct("email_key").alias("users"),
+        F.count_distinct("content").alias("contents"),
     )
+    owners = top_owner(rows.groupBy("company", "owner").agg(F.sum("n").alias("n")))
+    return figures.join(owners, "company").select("company", "owner", "total", "users", "contents")
 
 
 def company_ranking(by_company: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ Two spellings are linked when their folded keys are equal (and not empty) or
 when one's trimmed lower-case text, at least ``min_len`` characters long,
 occurs inside the other's.  Clusters are connected components, labelled by
 their smallest spelling.  Links come from equi-joins (folded key) and from
-the n-gram blocked containment join; components come from iterative
-minimum-label propagation over the link table, with the label table
-checkpointed each round to keep the plan short.
+the n-gram blocked containment join, between one spelling of each text, so that
+two groups of spellings are joined by a single link.
 """
 
 from __future__ import annotations
@@ -15,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import exact_key, fold_key
+from cohortlens.operators.components import connected_components
 from cohortlens.operators.matching import contained_keys
 
-MAX_ROUNDS = 100
-
 
 def spelling_links(nodes: DataFrame, min_len: int) -> DataFrame:
-    """Undirected links (src, dst) between distinct spellings in ``nodes.name``."""
+    """Links (src, dst) that connect all related spellings in ``nodes.name``."""
     keyed = nodes.select(
         "name",
         fold_key(F.col("name")).alias("folded"),
@@ -39,56 +37,24 @@ def spelling_links(nodes: DataFrame, min_len: int) -> DataFrame:
     texts = keyed.select(F.col("low").alias("folded")).distinct()
     needles = keyed.where(F.length("low") >= min_len).select(F.col("low").alias("key")).distinct()
     inside = contained_keys(texts, needles, min_len).where(F.col("folded") != F.col("key"))
-    by_low = keyed.select("name", "low")
-    contain = (
-        inside.join(by_low.withColumnRenamed("name", "src"), inside["folded"] == by_low["low"])
-        .select("src", "key")
-    )
-    contain = contain.join(
-        by_low.withColumnRenamed("name", "dst").withColumnRenamed("low", "key"), "key"
-    ).select("src", "dst")
     # Spellings sharing one long enough lower-case text contain each other.
-    same_low = (
-        keyed.where(F.length("low") >= min_len)
-        .groupBy("low").agg(F.min("name").alias("hub"))
-        .join(by_low, "low")
-        .where(F.col("name") != F.col("hub"))
-        .select(F.col("name").alias("src"), F.col("hub").alias("dst"))
+    by_low = keyed.where(F.length("low") >= min_len).select("name", "low")
+    hubs = by_low.groupBy("low").agg(F.min("name").alias("hub"))
+    same_low = by_low.join(hubs, "low").where(F.col("name") != F.col("hub")).select(
+        F.col("name").alias("src"), F.col("hub").alias("dst")
     )
-    directed = star.unionByName(contain).unionByName(same_low)
-    return directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(name, cluster) with cluster the smallest name reachable from ``name``."""
-    labels = nodes.select("name", F.col("name").alias("cluster")).checkpoint()
-    links = links.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = links.join(labels, links["src"] == labels["name"]).select(
-            F.col("dst").alias("name"), "cluster"
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("name")
-            .agg(F.min("cluster").alias("cluster"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "name")
-            .where(F.col("u.cluster") != F.col("l.cluster"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
+    contain = (
+        inside.join(hubs.select(F.col("low").alias("folded"), F.col("hub").alias("src")), "folded")
+        .join(hubs.select(F.col("low").alias("key"), F.col("hub").alias("dst")), "key")
+        .select("src", "dst")
+    )
+    return star.unionByName(contain).unionByName(same_low)
 
 
 def spelling_clusters(nodes: DataFrame, min_len: int) -> DataFrame:
     """(name, cluster, size) for each distinct spelling in ``nodes.name``."""
     distinct = nodes.where(F.col("name").isNotNull()).select("name").distinct()
-    labels = connected_components(distinct, spelling_links(distinct, min_len))
+    found = connected_components(spelling_links(distinct, min_len)).withColumnRenamed("node", "name")
+    labels = distinct.join(found, "name", "left").select("name", F.coalesce("component", "name").alias("cluster"))
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster").select("name", "cluster", "size")

@@ -417,17 +417,12 @@ def ambiguous_owner_matches(names: DataFrame, dims: AccountDimensions, rules: Ru
 def apply_overrides(owners: DataFrame, overrides: DataFrame) -> DataFrame:
     """(name, owner, overridden): a manual owner per exact key replaces the match.
 
-    The override table is keyed by lower-cased company name; when a key repeats,
-    the first occurrence wins, which for an unordered table means the one read
-    first, so callers pass tables with a stable order column ``_ord`` when they
-    have one.
+    The override table is keyed by lower-cased company name.  A key should occur
+    once; of several owners the one with the smallest ``_ord`` wins, a column
+    numbering the table's lines, or the smallest name where there is none.
     """
-    if "_ord" in overrides.columns:
-        first = overrides.groupBy("company_key").agg(
-            F.min_by("owner", "_ord").alias("override_owner")
-        )
-    else:
-        first = overrides.groupBy("company_key").agg(F.first("owner").alias("override_owner"))
+    order = "_ord" if "_ord" in overrides.columns else "owner"
+    first = overrides.groupBy("company_key").agg(F.min_by("owner", order).alias("override_owner"))
     keyed = owners.withColumn("_key", exact_key(F.col("name")))
     joined = keyed.join(first, keyed["_key"] == first["company_key"], "left")
     return joined.select(

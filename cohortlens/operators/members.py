@@ -51,10 +51,17 @@ def enrich_members(base: DataFrame, first: DataFrame, match: DataFrame) -> DataF
     dimension covering every primary and directory company.  The company
     resolved here is the primary cohort company, else the directory company.
     """
-    with_dir = join_directory(base, first)
-    resolved = with_dir.withColumn(
-        "company", F.coalesce(F.col("primary_company"), F.col("directory_company"))
-    )
+    company = F.coalesce(F.col("primary_company"), F.col("directory_company"))
+    return _match_company(join_directory(base, first).withColumn("company", company), match)
+
+
+def enrich_migrated(base: DataFrame, match: DataFrame) -> DataFrame:
+    """Migrated members only: their cohorts name the company, so no directory is needed."""
+    migrated = base.where("migrated").withColumn("company", F.col("primary_company"))
+    return _match_company(migrated, match)
+
+
+def _match_company(resolved: DataFrame, match: DataFrame) -> DataFrame:
     dim = match.select(
         F.col("name").alias("_match_name"),
         F.col("active").alias("_match_active"),
@@ -118,21 +125,35 @@ def company_membership(base: DataFrame) -> DataFrame:
     )
 
 
+def top_owner(counts: DataFrame, key: str = "company") -> DataFrame:
+    """The owner with most of ``n`` per key; ties go to the smallest string."""
+    return counts.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("less"), "owner")).alias("top")).select(
+        key, F.col("top.owner").alias("owner")
+    )
+
+
 def modal_owner(membership: DataFrame) -> DataFrame:
     """Most frequent owner per company; ties go to the smallest string."""
-    return membership.groupBy("company").agg(F.mode("owner", True).alias("owner"))
+    return top_owner(membership.groupBy("company", "owner").agg(F.count(F.lit(1)).alias("n")))
 
 
 def adoption_by_company(membership: DataFrame) -> DataFrame:
-    """Per listed company: modal owner, members, signed in, not signed in, pct."""
-    agg = membership.groupBy("company").agg(
-        F.mode("owner", True).alias("owner"),
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("accessed").alias("accessed"),
+    """Per listed company: modal owner, members, signed in, not signed in, pct.
+
+    Members are counted per company and owner first; only these counts are
+    compared to pick the owner.
+    """
+    counts = membership.groupBy("company", "owner").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("accessed").alias("accessed")
+    )
+    agg = counts.groupBy("company").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "owner")).alias("top"),
+        F.sum("n").alias("total"),
+        F.sum("accessed").alias("accessed"),
     )
     return agg.select(
         "company",
-        "owner",
+        F.col("top.owner").alias("owner"),
         "total",
         "accessed",
         (F.col("total") - F.col("accessed")).alias("not_accessed"),

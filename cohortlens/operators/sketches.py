@@ -28,11 +28,15 @@ def approx_users_by_company(in_scope: DataFrame) -> DataFrame:
     return (
         in_scope.where(F.col("company") != F.lit(""))
         .groupBy("company")
-        .agg(F.count(F.lit(1)).alias("total"), sketch.alias("sketch"))
+        .agg(
+            F.count(F.lit(1)).alias("total"), sketch.alias("sketch"),
+            # Sketches leave empty texts out.
+            F.coalesce(F.max((F.col("email_key") == "").cast("int")), F.lit(0)).alias("blank"),
+        )
         .select(
             "company",
             "total",
-            F.theta_sketch_estimate("sketch").cast("double").alias("users"),
+            (F.theta_sketch_estimate("sketch") + F.col("blank")).cast("double").alias("users"),
         )
     )
 

@@ -21,7 +21,7 @@ from cohortlens.functions.cohorts import cohort_companies
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
 from cohortlens.operators.directory import directory_first
-from cohortlens.operators.matching import AccountDimensions, match_dimension
+from cohortlens.operators.matching import AccountDimensions, apply_overrides, match_dimension
 from cohortlens.rules import RuleTables, Rules
 from cohortlens.sources.tables import Exports, load_exports, load_rules
 
@@ -100,6 +100,22 @@ class AdoptionReport:
         while self._batch_kept:
             self._batch_kept.pop().unpersist()
 
+    def with_owner_overrides(self) -> "AdoptionReport":
+        """The same report with the manual owner overrides applied to every company."""
+        other = replace(self, _batch_kept=[])
+        for name in ("generic", "staff_domains", "hints", "aliases", "account_dims", "directory_first"):
+            other.__dict__[name] = getattr(self, name)
+        for name in ("member_match", "cohort_match", "activity_match"):
+            match = getattr(self, name)
+            owners = apply_overrides(match.select("name", "owner"), self.rule_tables.owner_override)
+            other.__dict__[name] = broadcast_if_small(match.select("name", "active").join(owners, "name"))
+        return other
+
+    def reuse(self, members: DataFrame, activity: DataFrame) -> None:
+        """Take written copies of the enriched tables for all datasets."""
+        self.__dict__["members"], self.__dict__["activity"] = members, activity
+        self.__dict__["adoption_base"] = mem.migrated_active_members(members)
+
     @property
     def as_of(self) -> str:
         return as_of_text(self.run_date)
@@ -159,19 +175,27 @@ class AdoptionReport:
         )
         return _keep(self.member_name_set.unionByName(activity).distinct())
 
+    def _match(self, names: DataFrame) -> DataFrame:
+        return broadcast_if_small(match_dimension(names, self.account_dims, self.rules))
+
     @cached_property
     def member_match(self) -> DataFrame:
-        dim = match_dimension(self.member_name_set, self.account_dims, self.rules)
-        return broadcast_if_small(dim)
+        return self._match(self.member_name_set)
 
     @cached_property
     def members(self) -> DataFrame:
         """Enriched member table, one row per export line."""
         return mem.enrich_members(self.member_base, self.directory_first, self.member_match)
 
+    @cached_property
+    def cohort_match(self) -> DataFrame:
+        """Match dimension of the companies that cohorts name."""
+        return self._match(_keep(mem.member_names(self.member_base)))
+
     @cached_property
     def adoption_base(self) -> DataFrame:
-        return mem.migrated_active_members(self.members)
+        """Migrated members of non-excluded companies."""
+        return mem.migrated_active_members(mem.enrich_migrated(self.member_base, self.cohort_match))
 
     @cached_property
     def membership(self) -> DataFrame:
@@ -196,8 +220,10 @@ class AdoptionReport:
             names = _keep(act.activity_names(self.activity_resolved), self._batch_kept)
             dim = match_dimension(names, self.account_dims, self.rules)
             return broadcast_if_small_tracked(dim, self._batch_kept)
-        names = _keep(act.activity_names(self.activity_resolved))
-        return broadcast_if_small(match_dimension(names, self.account_dims, self.rules))
+        names = act.possible_names(
+            self.exports.activity, self.exports.directory, self.generic, self.hints, self.aliases, self.rules
+        )
+        return self._match(_keep(names))
 
     @cached_property
     def activity(self) -> DataFrame:

@@ -16,10 +16,11 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.plans.report import AdoptionReport, as_of_text
-from cohortlens.plans.storage import exists, read_text, write_parquet, write_text_atomically
+from cohortlens.plans.storage import exists, fresh_folder, read_text, write_parquet, write_text_atomically
 from cohortlens.rules import Rules
 from cohortlens.sources.publish import json_publish
 from cohortlens.sources.tables import load_exports, load_rules
@@ -73,14 +74,13 @@ def snapshot_refresh(
             lambda item: write_parquet(item[0], f"{base}/_tables/{item[1]}"),
             [(report.members, "members"), (report.activity, "activity")],
         )
-    report.__dict__["members"] = members
-    report.__dict__["activity"] = activity
+    report.reuse(members, activity)
 
     def publish(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
-        path = f"{base}/{name}"
-        json_publish(df, path)
-        return name, spark.read.schema(df.schema).json(path).count()
+        written = Observation()
+        json_publish(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{base}/{name}")
+        return name, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
         counts = list(pool.map(publish, report.published().items()))
@@ -111,3 +111,20 @@ def read_dataset(spark: SparkSession, out: str, name: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no snapshot published under {out}")
     return spark.read.json(f"{current}/{name}")
+
+
+def published_records(report: AdoptionReport) -> DataFrame:
+    """(dataset, record): every record of the published datasets, its fields as text.
+
+    The enriched tables are written once and shared by all datasets.
+    """
+    out = fresh_folder(report.spark, "records")
+    report.reuse(write_parquet(report.members, f"{out}/members"), write_parquet(report.activity, f"{out}/activity"))
+    parts = []
+    for name, df in report.published().items():
+        fields = [x for c in df.columns if c != "row_no" for x in (F.lit(c), F.col(c).cast("string"))]
+        parts.append(df.select(F.lit(name).alias("dataset"), F.create_map(*fields).alias("record")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

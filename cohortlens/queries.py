@@ -10,6 +10,7 @@ operators directly for another deployment.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import quality, sketches
+from cohortlens.operators import insights, quality, sketches
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
@@ -34,11 +35,12 @@ from cohortlens.operators.matching import (
     status_match,
 )
 from cohortlens.plans.report import AdoptionReport
-from cohortlens.plans.snapshot import snapshot_refresh as refresh_snapshot
+from cohortlens.plans.snapshot import published_records, snapshot_refresh as refresh_snapshot
 from cohortlens.plans.storage import fresh_folder, write_parquet
 from cohortlens.sources.publish import json_publish as publish_json, read_published
 from cohortlens.rules import Rules
-from cohortlens.sources.tables import load_exports, read_table
+from cohortlens.sources.exports import import_exports
+from cohortlens.sources.tables import load_exports, load_rules, read_table
 
 # The team's settings: staff rows without a customer company are attributed
 # to the platform's own team and its internal owner.
@@ -390,11 +392,12 @@ def company_match_dimension_written(spark: SparkSession, folder: str) -> DataFra
 
 
 def _quarantine(spark: SparkSession, table: DataFrame, flagged: DataFrame, purpose: str) -> DataFrame:
-    """Write flagged rows and the remaining clean rows apart; return the flags."""
+    """Write flagged rows, whole and with their flags, apart from the clean rows; return the flags."""
     out = fresh_folder(spark, purpose)
-    flags = write_parquet(flagged, f"{out}/flagged")
-    write_parquet(table.join(flags.select("row_no"), "row_no", "left_anti"), f"{out}/clean")
-    return flags
+    flags = flagged.select("row_no", *[c for c in flagged.columns if c not in table.columns])
+    removed = write_parquet(table.join(flags, "row_no"), f"{out}/flagged")
+    write_parquet(table.join(removed.select("row_no"), "row_no", "left_anti"), f"{out}/clean")
+    return removed.select(flagged.columns)
 
 
 def activity_duplicates_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,6 +427,44 @@ def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_snapshot(spark, folder, fresh_folder(spark, "snapshot"), REPORT_RULES, REPORT_DATE)
 
 
+def report_from_csv(
+    spark: SparkSession, folder: str, paths: Mapping[str, Sequence[str]], delimiters: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every record of the report, read from CSV exports and the rule tables in ``folder``."""
+    exports = import_exports(spark, paths, delimiters)
+    return published_records(AdoptionReport(spark, exports, load_rules(spark, folder), REPORT_RULES, REPORT_DATE))
+
+
+# Follow-up planning.
+def owner_workload(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    return insights.owner_workload(r.account_dims.owners, r.adoption_base, r.in_scope)
+
+
+def company_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.company_trend(report(spark, folder).in_scope)
+
+
+def content_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.content_reach(report(spark, folder).in_scope)
+
+
+def cohort_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Members per cohort and per number of cohorts; each member row's number is written too."""
+    numbers = insights.cohort_numbers(read_table(spark, folder, "member_report"))
+    return insights.cohort_size_distribution(write_parquet(numbers, fresh_folder(spark, "cohort_numbers")))
+
+
+def stale_members(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.stale_members(report(spark, folder).adoption_base, REPORT_DATE)
+
+
+def owner_override_report(spark: SparkSession, folder: str) -> DataFrame:
+    before = report(spark, folder)
+    after = before.with_owner_overrides()
+    return insights.override_effect((before.members, before.in_scope), (after.members, after.in_scope))
+
+
 # Graph and estimates.
 def company_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     r = report(spark, folder)

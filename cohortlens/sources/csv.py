@@ -1,155 +1,141 @@
 """Reading headed CSV exports whose delimiter may be ',' or ';'.
 
 The delimiter is chosen per file from its head: ';' when the first 8,192
-characters hold more ';' than ',', else ','.  File heads are read on the
-executors (one small read per file through Arrow's file systems, so any
-cluster storage works); files are then grouped by (delimiter, header) and
-each group is read with one ``spark.read.csv`` call, so reordered or extra
-columns map by name.  Every column reads as a string.
+characters hold more ';' than ',', else ','.  A head can mislead (a ';' file
+full of comma-separated lists), so callers may name a file's delimiter.  Heads
+are read through Hadoop's file systems, which reach every store that Spark
+reads; files are then grouped by (delimiter, header) and each group is read
+with one ``spark.read.csv`` call, so reordered or extra columns map by name.
+Every column reads as a string.
+
+Fields may hold line breaks, so a file can't be split: it is read by one task.
+Cut large exports into several files.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEAD_CHARS = 8192
-# Bytes read per file: enough for HEAD_CHARS characters of UTF-8.
+# Bytes first read of a file: enough for HEAD_CHARS characters of UTF-8.
 HEAD_BYTES = 4 * HEAD_CHARS
 BOM = "﻿"
 
-HEAD_SCHEMA = "path string, delimiter string, header array<string>"
 
+class MissingHeader(ValueError):
+    """A CSV export lacks a required column."""
 
-def sniff(head: str) -> tuple[str, list[str]]:
-    """Delimiter and header names of a file from its first characters."""
-    text = head[len(BOM):] if head.startswith(BOM) else head
-    text = text[:HEAD_CHARS]
-    delimiter = ";" if text.count(";") > text.count(",") else ","
-    first = next(csv.reader(io.StringIO(text), delimiter=delimiter, quotechar='"'), [])
-    return delimiter, [h for h in first]
 
+class CsvFile(NamedTuple):
+    path: str
+    delimiter: str
+    header: tuple[str, ...]
 
-def _head_reader(head_bytes: int, head_chars: int):
-    """The per-partition function that reads file heads on the executors.
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
 
-    It is built as a closure holding everything it needs, so it ships to the
-    Python workers by value and needs nothing installed there but pyarrow.
-    """
 
-    def read_heads(batches):
-        import csv as csv_module
-        import io as io_module
-
-        import pyarrow as pa_module
-        from pyarrow import fs as pa_fs
-
-        bom = "\ufeff"
-        schema = pa_module.schema(
-            [
-                ("path", pa_module.string()),
-                ("delimiter", pa_module.string()),
-                ("header", pa_module.list_(pa_module.string())),
-            ]
-        )
-        for batch in batches:
-            paths, delimiters, headers = [], [], []
-            for path in batch.column("path").to_pylist():
-                filesystem, inner = pa_fs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    raw = stream.read(head_bytes)
-                text = raw.decode("utf-8", errors="replace")
-                text = text[len(bom):] if text.startswith(bom) else text
-                text = text[:head_chars]
-                delimiter = ";" if text.count(";") > text.count(",") else ","
-                reader = csv_module.reader(io_module.StringIO(text), delimiter=delimiter, quotechar='"')
-                paths.append(path)
-                delimiters.append(delimiter)
-                headers.append(list(next(reader, [])))
-            yield pa_module.RecordBatch.from_pydict(
-                {"path": paths, "delimiter": delimiters, "header": headers}, schema=schema
-            )
-
-    return read_heads
-
-
-def file_dialects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(path, delimiter, header) per CSV file under ``paths``.
-
-    Files are listed with the ``binaryFile`` source without reading their
-    content; only each file's head is read, on the executors.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(list(paths))
-        .select("path")
-    )
-    return listing.mapInArrow(_head_reader(HEAD_BYTES, HEAD_CHARS), HEAD_SCHEMA)
+def read_header(head: str, whole: bool, delimiter: str | None = None) -> tuple[str, tuple[str, ...]] | None:
+    """Delimiter and header names from a file's first characters.
 
+    None when the header goes on beyond ``head``; ``whole`` says that the file doesn't.
+    """
+    text = head.removeprefix(BOM)
+    if delimiter is None:
+        sample = text[:HEAD_CHARS]
+        delimiter = ";" if sample.count(";") > sample.count(",") else ","
+    lines = io.StringIO(text, newline="")
+    header = next((record for record in csv.reader(lines, delimiter=delimiter) if record), [])
+    if lines.tell() == len(text) and not whole:
+        return None
+    return delimiter, tuple(header)
 
-def _clean_header(name: str) -> str:
-    return name[len(BOM):] if name.startswith(BOM) else name
 
+def csv_files(spark: SparkSession, paths: Sequence[str], delimiters: Mapping[str, str] | None = None) -> Iterator[CsvFile]:
+    """Every ``.csv`` file under ``paths`` with its dialect.
 
-def read_group(
-    spark: SparkSession, files: list[str], delimiter: str, header: list[str]
-) -> DataFrame:
+    ``delimiters`` maps file names to delimiters that win over the detected ones.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(conf)
+        listing = fs.listFiles(root, True)
+        while listing.hasNext():
+            status = listing.next()
+            file, size = status.getPath(), status.getLen()
+            if not file.getName().endswith(".csv") or file.getName()[0] in "._":
+                continue
+            given, found, want = (delimiters or {}).get(file.getName()), None, HEAD_BYTES
+            while found is None:
+                stream = fs.open(file)
+                try:
+                    raw = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, min(want, size)))
+                finally:
+                    stream.close()
+                found = read_header(raw.decode("utf-8", errors="replace"), want >= size, given)
+                want *= 4
+            yield CsvFile(file.toString(), *found)
+
+
+def _literal_path(path: str) -> str:
+    """A path whose characters stand for themselves where Spark expects a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def _read_alike(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """One CSV read for files sharing a delimiter and header."""
-    names = [_clean_header(h) for h in header]
-    schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
+    header = files[0].header
+    schema = ", ".join(f"`_c{i}` string" for i in range(len(header)))
+    # Spark reports paths in URL form, where '+' stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     df = (
         spark.read.option("header", True)
-        .option("sep", delimiter)
+        .option("sep", files[0].delimiter)
         .option("multiLine", True)
         .option("escape", '"')
         .option("quote", '"')
+        .option("maxColumns", max(20480, 2 * len(header)))
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .option("encoding", "UTF-8")
         .schema(schema)
-        .csv(files)
+        .csv([_literal_path(f.path) for f in files])
     )
     return df.select(
-        *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
-        F.col("_metadata.file_path").alias("_file"),
+        *[F.col(f"_c{i}").alias(n or f"_c{i}") for i, n in enumerate(header)],
+        path.alias("_file"),
     )
 
 
-class MissingHeader(ValueError):
-    """A CSV export lacks a required column."""
-
-
 def csv_auto_scan(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str] = (), delimiters: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """All rows of the CSV files under ``paths`` as string columns plus ``_file``.
+    """All rows of the CSV files under ``paths`` as string columns plus ``_file``, the file's path.
 
     Fails with :class:`MissingHeader` when a file lacks a ``required`` column.
-    The dialect table has one row per file; it is grouped on the executors
-    and only the distinct (delimiter, header) groups with their file lists
-    reach the driver to plan one read per group.
     """
-    dialects = file_dialects(spark, paths)
-    groups = (
-        dialects.groupBy("delimiter", "header")
-        .agg(F.sort_array(F.collect_list("path")).alias("files"))
-        .collect()
-    )
-    frames = []
-    for group in groups:
-        header = [_clean_header(h) for h in group["header"]]
+    alike: dict[tuple, list[CsvFile]] = defaultdict(list)
+    for file in csv_files(spark, paths, delimiters):
         for column in required:
-            if column not in header:
-                raise MissingHeader(f"CSV files {group['files'][:3]} have no column {column}")
-        frames.append(read_group(spark, list(group["files"]), group["delimiter"], list(group["header"])))
-    if not frames:
+            if column not in file.header:
+                raise MissingHeader(f"{file.name} has no column {column}")
+        alike[file.delimiter, file.header].append(file)
+    if not alike:
         raise FileNotFoundError(f"no CSV files under {list(paths)}")
+    frames = [_read_alike(spark, files) for files in alike.values() if files[0].header]
+    if not frames:
+        return spark.createDataFrame([], "_file string")
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
@@ -158,12 +144,9 @@ def csv_auto_scan(
 
 def source_profile(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """(file, rows, delimiter, columns) per CSV file: a load audit."""
-    dialects = file_dialects(spark, paths)
-    rows = csv_auto_scan(spark, paths).groupBy("_file").agg(F.count(F.lit(1)).alias("rows"))
-    joined = dialects.join(rows, dialects["path"] == rows["_file"], "left")
-    return joined.select(
-        F.element_at(F.split("path", "/"), -1).alias("file"),
-        F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
-        "delimiter",
-        F.slice(F.transform("header", lambda h: F.regexp_replace(h, "^﻿", "")), 1, 6).alias("columns"),
+    files = [(f.path, f.name, f.delimiter, list(f.header[:6])) for f in csv_files(spark, paths)]
+    dialects = spark.createDataFrame(files, "path string, file string, delimiter string, columns array<string>")
+    rows = csv_auto_scan(spark, paths).groupBy(F.col("_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    return dialects.join(rows, "path", "left").select(
+        "file", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"), "delimiter", "columns"
     )

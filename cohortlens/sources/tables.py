@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.rules import RuleTables
 
@@ -92,5 +93,5 @@ def load_rules(spark: SparkSession, folder: str) -> RuleTables:
         staff_domain=read_table(spark, folder, "staff_domain"),
         email_hint=read_table(spark, folder, "email_hint"),
         company_alias=read_table(spark, folder, "company_alias"),
-        owner_override=read_table(spark, folder, "owner_override"),
+        owner_override=read_table(spark, folder, "owner_override").withColumn("_ord", F.monotonically_increasing_id()),
     )
