@@ -75,7 +75,7 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without runs of three or more lines that occurred before."""
+    """Documents without passages of three lines or more than 50 words that occurred before."""
     return line_dedup.remove_repeated_lines(documents(spark, folder)).select("doc_id", "n_removed", "text")
 
 

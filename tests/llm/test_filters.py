@@ -37,6 +37,23 @@ def test_later_runs_of_lines_go(spark):
     }
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    # Made-up texts of numbered words.
+    def words(start, n):
+        return " ".join(f"w{i}" for i in range(start, start + n))
+
+    long, half, rest, short = words(0, 51), words(100, 30), words(200, 21), words(300, 50)
+    rows = [
+        (1, f"a\n{long}\nb\n{half}\n{rest}\nc\n{short}\nd"), (2, f"e\n{long}\nf"), (3, f"{long}\ng"), (4, f"h\n{long}"), (5, long),
+        (6, f"i\n{half}\n{rest}\nj"), (7, f"{half}\n{rest}"), (8, f"k\n{half}\nl"), (9, f"m\n{short}\nn"), (10, short), (11, f"o\n{long}\np\n{long}"),
+    ]
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {
+        1: (rows[0][1], 0), 2: ("e\nf", 1), 3: ("g", 1), 4: ("h", 1), 5: ("", 1), 6: ("i\nj", 2), 7: ("", 2),
+        8: (rows[7][1], 0), 9: (rows[8][1], 0), 10: (short, 0), 11: ("o\np", 2),
+    }
+
+
 def test_words_and_sites_tell_bad_documents(spark):
     good, bad = "plain words about the weather today", "buy cheap pills now today"
     docs = spark.createDataFrame([(i, bad if i % 4 == 0 else good, "a" if i % 2 else None, "en") for i in range(80)] + [(90, None, "a", None)], "doc_id long, text string, source string, lang string")
