@@ -130,22 +130,30 @@ class Chunk:
 
 
 def split_names(names: np.ndarray, buckets: int, level: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(bucket, names seen once, names seen again) with each distinct name once, in order."""
+    """(bucket, names seen once, names seen again) with each distinct name once, in order.
+
+    Samples' names are cut short.  If different names become equal by that, they
+    count as seen once as soon as one of them was, as that one may be elsewhere.
+    """
+    found, counts = np.unique(names, return_counts=True)
+    once = counts == 1
     if level == SAMPLES:
-        bucket = (names >> np.uint64(32)) % np.uint64(buckets)
-        names = (bucket << np.uint64(32)) | (names & np.uint64(0xFFFFFFFF))
-        found, counts = np.unique(names, return_counts=True)
-        bucket, short = (found >> np.uint64(32)).astype(np.int64), found.astype(np.uint32)
+        bucket = (found >> np.uint64(32)) % np.uint64(buckets)
+        # The last bit puts names seen once before equal ones seen again.
+        marked = np.sort((bucket << np.uint64(33)) | ((found & np.uint64(0xFFFFFFFF)) << np.uint64(1)) | ~once)
+        cut = marked >> np.uint64(1)
+        first = np.ones(len(cut), bool)
+        first[1:] = cut[1:] != cut[:-1]
+        cut, once = cut[first], marked[first] & np.uint64(1) == 0
+        bucket, short = (cut >> np.uint64(32)).astype(np.int64), cut.astype(np.uint32)
     else:
-        found, counts = np.unique(names, return_counts=True)
         mixed = found * np.uint64(0xFF51AFD7ED558CCD)
         bucket, short = ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64), found
     order = np.argsort(bucket, kind="stable")
-    bucket, short, counts = bucket[order], short[order], counts[order]
+    bucket, short, once = bucket[order], short[order], once[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        once = counts[a:b] == 1
-        yield int(bucket[a]), short[a:b][once], short[a:b][~once]
+        yield int(bucket[a]), short[a:b][once[a:b]], short[a:b][~once[a:b]]
 
 
 NAMES_SCHEMA = "bucket int, level int, chunk int, once binary, more binary"

@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
-from cohortlens.llm.repeats import difference_cover, remove_repeats
+from cohortlens.llm.repeats import SAMPLES, compare_neighbours, difference_cover, name_batch, remove_repeats, told_names
 
 
 def plain_removal(texts, length):
@@ -49,3 +52,11 @@ def test_equals_a_plain_search(spark, length, chunk_bytes):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_names_that_only_look_equal_when_cut_short_are_answered():
+    one, two, twice = 5, (1 << 32) + 5, (2 << 32) + 5
+    for own in ([one, two], [one, twice, twice], [one, two, twice, twice]):
+        batches = [name_batch(chunk, np.array(names, np.uint64), 1, SAMPLES) for chunk, names in enumerate([own, [one, 9]])]
+        replies = compare_neighbours(pa.Table.from_batches(batches))
+        assert told_names(replies.filter(pa.compute.equal(replies["chunk"], 0)), SAMPLES).tolist() == [5]
