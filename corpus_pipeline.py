@@ -2,7 +2,8 @@
 
 Each stage reads the documents that the one before it kept.  It is written to
 the session's shared folder before the next one starts, so a lost executor
-costs at most one stage's work.  ``run`` applies them all; ``STAGES`` lists them
+costs at most one stage's work.  Stages tell rows apart by their place in these
+files, so ids may be null or repeat.  ``run`` applies them all; ``STAGES`` lists them
 for schedulers that run each by itself.  All stages but the last return the
 columns of the documents table.
 """
@@ -17,6 +18,11 @@ from cohortlens.llm.queries import documents, tokenizer_path
 from cohortlens.plans.storage import fresh_folder, write_parquet
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with ``row_key``: a name of the row's file and place in it."""
+    return docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labels table, doesn't reject."""
     words = site_quality.learn_words(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -32,16 +38,27 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.link_similar(docs)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows that share this id one stays; a null id comes after all others.
+    """
+    rows = by_row(docs)
+    groups = jaccard_join.link_similar(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    placed = write_parquet(
+        groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key"),
+        fresh_folder(spark, "similar_rows"),
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    others = placed.join(kept, "row_key", "left_anti").select("row_key")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
-    found = decontaminate.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = by_row(docs)
+    found = decontaminate.find_items(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
