@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    decontaminate, jaccard_join, language, line_dedup, piece_codec, piece_counts, quality_rules, repeats, site_quality, token_store,
+    centroids, decontaminate, fill_middle, jaccard_join, language, line_dedup, piece_codec, piece_counts, quality_rules,
+    repeats, site_quality, token_store, word_lexicon,
 )
 from cohortlens.plans.storage import fresh_folder
 
@@ -41,7 +42,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to SentencePiece ids, decode them and digest both."""
-    coded = piece_codec.encode_pieces(documents(spark, folder), tokenizer_path("piece_bpe_32k.model"))
+    return _digests(piece_codec.encode_pieces(documents(spark, folder), tokenizer_path("piece_bpe_32k.model")))
+
+
+def _digests(coded: DataFrame) -> DataFrame:
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
@@ -89,3 +93,26 @@ def site_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and where it is."""
     return decontaminate.find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def word_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to word-piece ids through a lexicon of its frequent words, decode them and digest both."""
+    docs, path = documents(spark, folder), tokenizer_path("word_bpe_49k.json")
+    coded = word_lexicon.encode_words(docs, path, word_lexicon.share_lexicon(word_lexicon.frequent_words(docs), path))
+    return _digests(coded)
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrange every document for fill-in-the-middle training, restore it and digest both texts."""
+    arranged = fill_middle.fill_in_middle(documents(spark, folder))
+    return fill_middle.restore_texts(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the document embeddings, with each vector's distance and each cluster's inertia."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.assigned.join(F.broadcast(found.figures()), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
