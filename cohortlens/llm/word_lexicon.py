@@ -31,7 +31,7 @@ from cohortlens.plans.storage import fresh_folder
 #: Most words that the lexicon holds.  More would save time, never change a result.
 LEXICON_WORDS = 200_000
 #: Characters of text encoded at once; a longer document is handled alone.
-RUN_CHARS = 4 << 20
+RUN_CHARS = 2 << 20
 #: Closes every word in the transducer; no UTF-8 text has this byte.
 END = 0xFF
 

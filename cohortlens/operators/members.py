@@ -26,9 +26,10 @@ def member_base(members: DataFrame, generic: list[str], rules: Rules) -> DataFra
         F.col(c) if c in members.columns else F.lit(None).cast("string").alias(c)
         for c in MEMBER_TEXT
     ]
+    extra = [F.col("loaded_at")] if "loaded_at" in members.columns else []
     companies = cohort_companies(F.col("cohorts"), generic)
     return (
-        members.select("row_no", *cols)
+        members.select("row_no", *cols, *extra)
         .withColumn("email_key", email_key(F.col("email")))
         .withColumn("companies", companies)
         .withColumn("primary_company", first_company(F.col("companies")))

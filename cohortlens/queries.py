@@ -24,7 +24,7 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import insights, quality, sketches
+from cohortlens.operators import insights, quality, sketches, viewing
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
@@ -465,6 +465,34 @@ def owner_override_report(spark: SparkSession, folder: str) -> DataFrame:
     return insights.override_effect((before.members, before.in_scope), (after.members, after.in_scope))
 
 
+# Lesson use by the viewing log.
+def _views(spark: SparkSession, folder: str, activity: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Monthly views and the enrollments they belong to; log lines that belong to none are written apart."""
+    log = read_table(spark, folder, "lesson_view")
+    out = fresh_folder(spark, "viewing")
+    enrollments = write_parquet(viewing.latest_enrollments(activity, columns), f"{out}/enrollments")
+    write_parquet(viewing.unusable_views(log, enrollments), f"{out}/unusable_views")
+    return viewing.monthly_views(log), enrollments
+
+
+def viewing_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return viewing.viewing_by_month(*_views(spark, folder, report(spark, folder).activity, ["email_key", "company", "in_scope"]))
+
+
+def viewing_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return viewing.viewing_retention(*_views(spark, folder, report(spark, folder).activity, ["email_key", "in_scope"]))
+
+
+def unwatched_lessons(spark: SparkSession, folder: str) -> DataFrame:
+    activity = report(spark, folder).activity
+    return viewing.unwatched_lessons(*_views(spark, folder, activity, ["company", "in_scope", "purchase_day"]))
+
+
+def sign_in_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    return viewing.sign_in_evidence(r.adoption_base, *_views(spark, folder, r.activity_base, ["email_key"]))
+
+
 # Graph and estimates.
 def company_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     r = report(spark, folder)
