@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import is_blank
 
 DMY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_TIME = r" ([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def purchase_day(text: Column) -> Column:
@@ -20,6 +21,11 @@ def purchase_day(text: Column) -> Column:
     return F.when(text.rlike(DMY_SHAPE), F.try_to_date(text, "d/M/yyyy"))
 
 
+def access_day(text: Column) -> Column:
+    """The day of a last access, a date alone or with hours and minutes, or null."""
+    return purchase_day(F.regexp_replace(text, DAY_TIME, ""))
+
+
 def month_label(day: Column) -> Column:
     """``yyyy-MM`` of a date, or '' when the date is null."""
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(""))

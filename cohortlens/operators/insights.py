@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_pieces
-from cohortlens.functions.dates import purchase_day
+from cohortlens.functions.dates import access_day
 from cohortlens.functions.numbers import adoption_pct
 from cohortlens.operators.members import adoption_by_owner
 
 STALE_DAYS = 90
-DAY_TIME = r" ([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _summed(parts: list[DataFrame], key: str, columns: list[str]) -> DataFrame:
@@ -113,7 +112,7 @@ def stale_members(adoption_base: DataFrame, run_date: dt.date, days: int = STALE
     The last access is a date, or a date with hours and minutes; members whose
     last access is anything else aren't listed.
     """
-    last_day = purchase_day(F.regexp_replace("last_access", DAY_TIME, ""))
+    last_day = access_day(F.col("last_access"))
     ago = F.date_diff(F.lit(run_date), F.col("last_day")).cast("bigint")
     return (
         adoption_base.withColumn("last_day", last_day).withColumn("days", ago).where(F.col("days") > days)

@@ -102,15 +102,24 @@ class AdoptionReport:
 
     def with_owner_overrides(self) -> "AdoptionReport":
         """The same report with the manual owner overrides applied to every company."""
-        other = replace(self, _batch_kept=[])
-        for name in ("generic", "staff_domains", "hints", "aliases", "account_dims", "directory_first"):
-            other.__dict__[name] = getattr(self, name)
+        other = self._sharing_lookups()
         for name in ("member_match", "cohort_match", "activity_match"):
             match = getattr(self, name)
             owners = apply_overrides(match.select("name", "owner"), self.rule_tables.owner_override)
             other.__dict__[name] = broadcast_if_small(match.select("name", "active").join(owners, "name"))
         return other
 
+    def _sharing_lookups(self, **changed) -> "AdoptionReport":
+        """A copy with other fields that keeps the rule values and the account and directory lookups."""
+        other = replace(self, _batch_kept=[], **changed)
+        for name in ("generic", "staff_domains", "hints", "aliases", "account_dims", "directory_first"):
+            other.__dict__[name] = getattr(self, name)
+        return other
+
+    def with_members(self, members: DataFrame) -> "AdoptionReport":
+        """The same report over another export of the member report."""
+        return self._sharing_lookups(exports=replace(self.exports, members=members))
+
     def reuse(self, members: DataFrame, activity: DataFrame) -> None:
         """Take written copies of the enriched tables for all datasets."""
         self.__dict__["members"], self.__dict__["activity"] = members, activity

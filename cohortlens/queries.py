@@ -24,7 +24,7 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import insights, quality, sketches, viewing
+from cohortlens.operators import changes, insights, quality, sketches, viewing
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
@@ -34,6 +34,8 @@ from cohortlens.operators.matching import (
     owner_match,
     status_match,
 )
+from cohortlens.plans import history
+from cohortlens.plans.ledger import Ledger
 from cohortlens.plans.report import AdoptionReport
 from cohortlens.plans.snapshot import published_records, snapshot_refresh as refresh_snapshot
 from cohortlens.plans.storage import fresh_folder, write_parquet
@@ -46,6 +48,8 @@ from cohortlens.sources.tables import load_exports, load_rules, read_table
 # to the platform's own team and its internal owner.
 REPORT_RULES = Rules(staff_company="Núcleo Interno", staff_owner="Equipe Interna")
 REPORT_DATE = dt.date(2025, 1, 2)
+# The member report's exports in order, with the day each was taken.
+MEMBER_EXPORTS = {"member_report": dt.date(2025, 1, 1), "member_report_later": dt.date(2025, 1, 31)}
 
 
 def report(spark: SparkSession, folder: str) -> AdoptionReport:
@@ -465,6 +469,32 @@ def owner_override_report(spark: SparkSession, folder: str) -> DataFrame:
     return insights.override_effect((before.members, before.in_scope), (after.members, after.in_scope))
 
 
+# Successive exports of the member report.
+def later_report(spark: SparkSession, folder: str, earlier: AdoptionReport) -> AdoptionReport:
+    """The earlier report with the newest member export in place of its own."""
+    return earlier.with_members(read_table(spark, folder, "member_report_later"))
+
+
+def member_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply both member exports to a new history table and return every state with its dates."""
+    ledger = Ledger(spark, fresh_folder(spark, "member_history"))
+    for name, day in MEMBER_EXPORTS.items():
+        history.apply_export(ledger, day, read_table(spark, folder, name))
+    return history.member_history(ledger)
+
+
+def adoption_change(spark: SparkSession, folder: str) -> DataFrame:
+    before = report(spark, folder)
+    after = later_report(spark, folder, before)
+    return changes.adoption_change(before.adoption_base, before.member_base, after.adoption_base, after.member_base)
+
+
+def reactivated_members(spark: SparkSession, folder: str) -> DataFrame:
+    before = report(spark, folder)
+    after = later_report(spark, folder, before)
+    return changes.reactivated_members(before.member_base, after.members, MEMBER_EXPORTS["member_report"], REPORT_RULES)
+
+
 # Lesson use by the viewing log.
 def _views(spark: SparkSession, folder: str, activity: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Monthly views and the enrollments they belong to; log lines that belong to none are written apart."""
