@@ -13,13 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import strip_ws
+from cohortlens.functions.text import fold_key, fold_text, strip_ws
 
 # (?U): \d is any Unicode decimal digit; (?d): only '\n' ends a line, so '.'
 # accepts carriage returns like Python's regular expressions do.
 LONG_LABEL = r"(?Ud)^\d+ - \d+ - (.+)$"
 SHORT_LABEL = r"(?Ud)^\d+ - (.+)$"
 
+# Mistyped labels: a hyphen or dash with any or no white space around it, and a
+# name that isn't blank.
+TYPED_LONG = r"(?Ud)^\d+\s*[-–—]\s*\d+\s*[-–—]\s*(\S.*)$"
+TYPED_SHORT = r"(?Ud)^\d+\s*[-–—]\s*(\S.*)$"
+
 
 def cohort_pieces(cohorts: Column) -> Column:
     """The comma-separated pieces of a cohort text, each stripped; null gives []."""
@@ -46,6 +51,29 @@ def cohort_companies(cohorts: Column, generic: Sequence[str]) -> Column:
     return F.filter(named, lambda x: x.isNotNull())
 
 
+def repaired_cohort_companies(cohorts: Column, generic: Sequence[str]) -> Column:
+    """Companies named by a cohort text, with mistyped labels read as meant.
+
+    Labels that :func:`cohort_companies` doesn't recognise may have another dash
+    or other spacing, and generic labels count as such in any case and accents.
+    """
+    folded = sorted({fold_text(label) for label in generic})
+
+    def company(piece: Column) -> Column:
+        short = strip_ws(
+            F.when(piece.rlike(SHORT_LABEL), F.regexp_extract(piece, SHORT_LABEL, 1))
+            .when(piece.rlike(TYPED_LONG), F.lit(None))
+            .when(piece.rlike(TYPED_SHORT), F.regexp_extract(piece, TYPED_SHORT, 1))
+        )
+        long = F.when(piece.rlike(LONG_LABEL), F.regexp_extract(piece, LONG_LABEL, 1)).when(
+            ~piece.rlike(SHORT_LABEL) & piece.rlike(TYPED_LONG), F.regexp_extract(piece, TYPED_LONG, 1)
+        )
+        named = F.when(~fold_key(short).isin(*folded), short) if folded else short
+        return F.coalesce(strip_ws(long), named)
+
+    return F.filter(F.transform(cohort_pieces(cohorts), company), lambda x: x.isNotNull())
+
+
 def first_company(companies: Column) -> Column:
     """First element of a company list, or null when the list is empty."""
     return F.get(companies, 0)

@@ -430,3 +430,67 @@ def apply_overrides(owners: DataFrame, overrides: DataFrame) -> DataFrame:
         F.coalesce("override_owner", "owner").alias("owner"),
         F.col("override_owner").isNotNull().alias("overridden"),
     )
+
+
+def unknown_names(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
+    """(name, folded) of the names that no account matches, so that they count as active."""
+    tiered = _tiered(_name_frame(names), dims)
+    open_names = tiered.where(_needs_status(tiered)).select("name", "folded")
+    n = rules.min_substring_len
+    keys = dims.folded_status.where(F.length("folded_key") >= n).select(F.col("folded_key").alias("key"))
+    inside = contained_keys(open_names.select("folded").distinct(), keys, n, dims.small)
+    return open_names.join(inside.select("folded").distinct(), "folded", "left_anti")
+
+
+def owner_accounts(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
+    """(name, account): the folded key of the account that gives each name its owner.
+
+    Names that no account gives an owner are left out.
+    """
+    tiered = _tiered(_name_frame(names), dims).where(~F.col("blank")).persist(StorageLevel.MEMORY_AND_DISK)
+    _, pairs = _containment(tiered, dims, rules)
+    first = _owner_keys(dims, rules.min_substring_len).groupBy("key").agg(F.min("first_row").alias("first_row"))
+    contained = (
+        pairs.join(_side(first, dims.small), "key")
+        .groupBy("folded").agg(F.min_by("key", "first_row").alias("contained"))
+    )
+    account = (
+        F.when(F.col("exact_owner").isNotNull(), fold_key(F.col("exact_key")))
+        .when(F.col("folded_owner").isNotNull(), F.col("folded"))
+        .otherwise(F.col("contained"))
+    )
+    return tiered.join(contained, "folded", "left").select("name", account.alias("account")).where(F.col("account").isNotNull())
+
+
+def nearby_keys(names: DataFrame, keys: DataFrame, edits: int = 2, min_len: int = 6) -> DataFrame:
+    """Pairs (folded, key, distance) at most ``edits`` single-character edits apart.
+
+    ``names`` has a ``folded`` and ``keys`` a ``key`` column, both of distinct
+    texts; texts under ``min_len`` characters take no part.  A key is cut into
+    ``edits`` + 1 parts.  Edits can't touch them all, so a nearby name holds one
+    part as it is, moved by at most ``edits`` places: names and keys are joined
+    on the key's length and such a part, and only these pairs are measured.
+    """
+    parts = edits + 1
+
+    def begin(length, part):
+        return F.floor(length * part / parts).cast("int")
+
+    part = F.explode(F.array(*[F.lit(n) for n in range(parts)])).alias("part")
+    cut = keys.where(F.length("key") >= min_len).select("key", F.length("key").alias("length"), part).withColumn(
+        "text", F.substring("key", begin(F.col("length"), F.col("part")) + 1, begin(F.col("length"), F.col("part") + 1) - begin(F.col("length"), F.col("part")))
+    )
+    moves = [
+        F.struct(F.lit(longer).alias("longer"), F.lit(n).alias("part"), F.lit(move).alias("move"))
+        for longer in range(-edits, edits + 1) for n in range(parts) for move in range(-edits, edits + 1)
+    ]
+    asked = names.where(F.length("folded") >= min_len).select("folded", F.inline(F.array(*moves))).withColumn(
+        "length", F.length("folded") + F.col("longer")
+    )
+    at = begin(F.col("length"), F.col("part"))
+    size = begin(F.col("length"), F.col("part") + 1) - at
+    held = asked.where((at + F.col("move") >= 0) & (at + F.col("move") + size <= F.length("folded"))).select(
+        "folded", "length", "part", F.substring("folded", at + F.col("move") + 1, size).alias("text")
+    )
+    pairs = held.distinct().join(cut, ["length", "part", "text"]).select("folded", "key").distinct()
+    return pairs.withColumn("distance", F.levenshtein("folded", "key", edits).cast("bigint")).where(F.col("distance") >= 0)

@@ -8,7 +8,9 @@ export line (repeated lines stay repeated), keyed by ``row_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_companies, first_company
@@ -17,17 +19,22 @@ from cohortlens.functions.text import display_text, email_domain, email_key
 from cohortlens.operators.directory import join_directory
 from cohortlens.rules import Rules
 
+# Turns a cohort text and the generic labels into the companies it names.
+CohortReader = Callable[[Column, Sequence[str]], Column]
+
 MEMBER_TEXT = ["name", "email", "cohorts", "last_access", "status", "created"]
 
 
-def member_base(members: DataFrame, generic: list[str], rules: Rules) -> DataFrame:
+def member_base(
+    members: DataFrame, generic: list[str], rules: Rules, read_cohorts: CohortReader = cohort_companies
+) -> DataFrame:
     """Member rows with email key, cohort companies and the per-row flags."""
     cols = [
         F.col(c) if c in members.columns else F.lit(None).cast("string").alias(c)
         for c in MEMBER_TEXT
     ]
     extra = [F.col("loaded_at")] if "loaded_at" in members.columns else []
-    companies = cohort_companies(F.col("cohorts"), generic)
+    companies = read_cohorts(F.col("cohorts"), generic)
     return (
         members.select("row_no", *cols, *extra)
         .withColumn("email_key", email_key(F.col("email")))

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.cohorts import cohort_companies
+from cohortlens.functions.cohorts import cohort_companies, repaired_cohort_companies
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
 from cohortlens.operators.directory import directory_first
@@ -67,6 +67,8 @@ class AdoptionReport:
     rule_tables: RuleTables
     rules: Rules = field(default_factory=Rules)
     run_date: dt.date = field(default_factory=dt.date.today)
+    # How member cohorts are read.
+    read_cohorts: mem.CohortReader = cohort_companies
     _batch_kept: list = field(default_factory=list, repr=False)
 
     @staticmethod
@@ -88,7 +90,7 @@ class AdoptionReport:
         """The same report over another set of consumption rows, sharing lookups."""
         other = AdoptionReport(
             self.spark, replace(self.exports, activity=activity), self.rule_tables,
-            self.rules, self.run_date, self._batch_kept,
+            self.rules, self.run_date, self.read_cohorts, self._batch_kept,
         )
         for name in ("generic", "staff_domains", "hints", "aliases", "account_dims", "directory_first"):
             other.__dict__[name] = getattr(self, name)
@@ -120,6 +122,10 @@ class AdoptionReport:
         """The same report over another export of the member report."""
         return self._sharing_lookups(exports=replace(self.exports, members=members))
 
+    def with_repaired_cohorts(self) -> "AdoptionReport":
+        """The same report with mistyped cohort labels of members read as meant."""
+        return self._sharing_lookups(read_cohorts=repaired_cohort_companies)
+
     def reuse(self, members: DataFrame, activity: DataFrame) -> None:
         """Take written copies of the enriched tables for all datasets."""
         self.__dict__["members"], self.__dict__["activity"] = members, activity
@@ -168,7 +174,7 @@ class AdoptionReport:
 
     @cached_property
     def member_base(self) -> DataFrame:
-        return mem.member_base(self.exports.members, self.generic, self.rules)
+        return mem.member_base(self.exports.members, self.generic, self.rules, self.read_cohorts)
 
     @cached_property
     def member_name_set(self) -> DataFrame:

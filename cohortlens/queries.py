@@ -24,15 +24,17 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import changes, insights, quality, sketches, viewing
+from cohortlens.operators import changes, insights, quality, repairs, sketches, viewing
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
     ambiguous_owner_matches as ambiguous_matches,
     apply_overrides,
     match_dimension,
+    owner_accounts,
     owner_match,
     status_match,
+    unknown_names,
 )
 from cohortlens.plans import history
 from cohortlens.plans.ledger import Ledger
@@ -495,6 +497,28 @@ def reactivated_members(spark: SparkSession, folder: str) -> DataFrame:
     return changes.reactivated_members(before.member_base, after.members, MEMBER_EXPORTS["member_report"], REPORT_RULES)
 
 
+# Gaps in the directory, the roster and the cohort labels.
+def directory_completion(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    return repairs.directory_completion(r.member_base, r.directory_first, r.member_match)
+
+
+def missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    r = later_report(spark, folder, report(spark, folder))
+    return repairs.missing_accounts(r.members, unknown_names(r.member_name_set, r.account_dims, r.rules), r.account_dims)
+
+
+def account_migration(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    given_by = owner_accounts(r.member_name_set, r.account_dims, r.rules)
+    return repairs.account_migration(r.members, r.exports.accounts, r.account_dims, given_by, r.rules)
+
+
+def cohort_repair(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    return repairs.repair_effect(r.adoption_by_company(), r.with_repaired_cohorts().adoption_by_company())
+
+
 # Lesson use by the viewing log.
 def _views(spark: SparkSession, folder: str, activity: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Monthly views and the enrollments they belong to; log lines that belong to none are written apart."""
