@@ -167,11 +167,12 @@ def activity_in_scope(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("in_scope"))
 
 
-def activity_rows(in_scope: DataFrame) -> DataFrame:
-    """Published detail rows of in-scope consumption."""
+def activity_rows(in_scope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Published detail rows of in-scope consumption, and columns to keep as they are."""
     shown = [display_text(F.col(c)).alias(c) for c in ("name", "email")]
     return in_scope.select(
         "row_no",
+        *keep,
         *shown,
         display_text(F.col("company")).alias("company"),
         display_text(F.col("owner")).alias("owner"),

@@ -494,3 +494,24 @@ def nearby_keys(names: DataFrame, keys: DataFrame, edits: int = 2, min_len: int
     )
     pairs = held.distinct().join(cut, ["length", "part", "text"]).select("folded", "key").distinct()
     return pairs.withColumn("distance", F.levenshtein("folded", "key", edits).cast("bigint")).where(F.col("distance") >= 0)
+
+
+def status_accounts(names: DataFrame, dims: AccountDimensions, rules: Rules) -> DataFrame:
+    """(name, account): the folded key of the account, active or not, that decides each name's status.
+
+    Of several accounts inside a name, active ones come first, then longer keys.
+    Names that no account matches are left out.
+    """
+    tiered = _tiered(_name_frame(names), dims).where(~F.col("blank"))
+    n = rules.min_substring_len
+    keys = dims.folded_status.where(F.length("folded_key") >= n).select(F.col("folded_key").alias("key"), "active")
+    open_names = tiered.where(_needs_status(tiered)).select("folded").distinct()
+    contained = contained_keys(open_names, keys, n, dims.small).groupBy("folded").agg(
+        F.max(F.struct("active", F.length("key").alias("length"), "key")).alias("best")
+    )
+    account = (
+        F.when(F.col("exact_active").isNotNull(), fold_key(F.col("exact_key")))
+        .when(F.col("folded_active").isNotNull(), F.col("folded"))
+        .otherwise(F.col("best.key"))
+    )
+    return tiered.join(contained, "folded", "left").select("name", account.alias("account")).where(F.col("account").isNotNull())

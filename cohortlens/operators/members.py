@@ -108,10 +108,11 @@ def unmatched_members(enriched: DataFrame) -> DataFrame:
     return enriched.where(~F.col("in_directory"))
 
 
-def member_rows(enriched: DataFrame) -> DataFrame:
-    """Published detail projection of member rows."""
+def member_rows(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Published detail projection of member rows, and columns to keep as they are."""
     return enriched.select(
         "row_no",
+        *keep,
         display_text(F.col("name")).alias("name"),
         display_text(F.col("email")).alias("email"),
         display_text(F.col("company")).alias("company"),

@@ -24,7 +24,7 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import changes, insights, quality, repairs, sketches, viewing
+from cohortlens.operators import changes, churn, insights, quality, recommend, repairs, sketches, viewing
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
@@ -33,14 +33,15 @@ from cohortlens.operators.matching import (
     match_dimension,
     owner_accounts,
     owner_match,
+    status_accounts,
     status_match,
     unknown_names,
 )
-from cohortlens.plans import history
+from cohortlens.plans import history, public
 from cohortlens.plans.ledger import Ledger
 from cohortlens.plans.report import AdoptionReport
 from cohortlens.plans.snapshot import published_records, snapshot_refresh as refresh_snapshot
-from cohortlens.plans.storage import fresh_folder, write_parquet
+from cohortlens.plans.storage import fresh_folder, shared_folder, write_parquet
 from cohortlens.sources.publish import json_publish as publish_json, read_published
 from cohortlens.rules import Rules
 from cohortlens.sources.exports import import_exports
@@ -433,6 +434,12 @@ def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_snapshot(spark, folder, fresh_folder(spark, "snapshot"), REPORT_RULES, REPORT_DATE)
 
 
+def public_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the detail lists without personal data; members keep their pseudonyms from run to run."""
+    secret = public.kept_secret(spark, f"{shared_folder(spark)}/cohortlens-secrets/members")
+    return public.publish_report(report(spark, folder), secret, fresh_folder(spark, "public_report"))
+
+
 def report_from_csv(
     spark: SparkSession, folder: str, paths: Mapping[str, Sequence[str]], delimiters: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -471,6 +478,16 @@ def owner_override_report(spark: SparkSession, folder: str) -> DataFrame:
     return insights.override_effect((before.members, before.in_scope), (after.members, after.in_scope))
 
 
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active account with its risk of leaving, what speaks for it, and who owns it."""
+    r = report(spark, folder)
+    names = r.member_match.select("name").unionByName(r.activity_match.select("name")).distinct()
+    accounts = write_parquet(status_accounts(names, r.account_dims, r.rules), fresh_folder(spark, "account_names"))
+    figures = write_parquet(churn.account_figures(r.members, r.activity, accounts, REPORT_DATE), fresh_folder(spark, "account_figures"))
+    owners = r.account_dims.folded_owners.select(F.col("folded_key").alias("account"), "owner")
+    return churn.churn_risk(figures, r.account_dims.folded_status).join(owners, "account", "left").orderBy(F.desc("risk"), "account")
+
+
 # Successive exports of the member report.
 def later_report(spark: SparkSession, folder: str, earlier: AdoptionReport) -> AdoptionReport:
     """The earlier report with the newest member export in place of its own."""
@@ -547,6 +564,13 @@ def sign_in_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.sign_in_evidence(r.adoption_base, *_views(spark, folder, r.activity_base, ["email_key"]))
 
 
+def lesson_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's five best new lessons; the members' lessons are written once, both steps read them."""
+    rows = report(spark, folder).in_scope.select("email_key", "content").dropna().distinct()
+    taken = write_parquet(rows, fresh_folder(spark, "lessons_taken"))
+    return recommend.lesson_recommendations(taken, recommend.lesson_likeness(taken))
+
+
 # Graph and estimates.
 def company_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     r = report(spark, folder)
