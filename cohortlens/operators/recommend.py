@@ -12,21 +12,22 @@ def lesson_likeness(taken: DataFrame) -> DataFrame:
     """(content, other, likeness) of lessons that some member has both of, in both orders.
 
     ``taken`` has distinct (email_key, content) rows.  Likeness is the number of
-    members with both, over the root of the product of the numbers with each.
+    members with both, over the root of the product of the numbers with each;
+    that of a lesson to itself is 1.
     """
     takers = taken.groupBy("content").agg(F.count(F.lit(1)).alias("takers"))
     other = taken.select("email_key", F.col("content").alias("other"))
     # A member has at most one row per lesson of the catalogue, and pairs are
     # added up where they arise.
-    both = taken.join(other, "email_key").where(F.col("content") < F.col("other")).groupBy("content", "other").agg(
+    both = taken.join(other, "email_key").where(F.col("content") <= F.col("other")).groupBy("content", "other").agg(
         F.count(F.lit(1)).alias("both")
     )
     sized = both.join(takers, "content").join(
         takers.select(F.col("content").alias("other"), F.col("takers").alias("other_takers")), "other"
     )
     likeness = F.col("both") / F.sqrt(F.col("takers") * F.col("other_takers"))
-    one_way = sized.select("content", "other", likeness.alias("likeness"))
-    return one_way.unionByName(one_way.select(F.col("other").alias("content"), F.col("content").alias("other"), "likeness"))
+    orders = F.array_distinct(F.array(F.struct("content", "other"), F.struct(F.col("other").alias("content"), F.col("content").alias("other"))))
+    return sized.select(F.inline(orders), likeness.alias("likeness"))
 
 
 def lesson_recommendations(taken: DataFrame, likeness: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
@@ -35,12 +36,11 @@ def lesson_recommendations(taken: DataFrame, likeness: DataFrame, count: int = S
     A lesson scores the sum of its likeness to the member's lessons, to six
     decimals; ties go to the smaller title, and lessons that score 0 are left out.
     """
-    # All steps work on one member at a time, so their rows are shuffled once.
-    own = taken.repartition("email_key")
-    scored = own.join(likeness, "content").select("email_key", F.col("other").alias("content"), "likeness", F.lit(False).alias("has"))
-    had = own.select("email_key", "content", F.lit(0.0).alias("likeness"), F.lit(True).alias("has"))
-    totals = scored.unionByName(had).groupBy("email_key", "content").agg(
-        F.round(F.sum("likeness"), 6).alias("score"), F.bool_or("has").alias("has")
+    # All steps work on one member at a time, so their rows are shuffled once.  The
+    # number of partitions is given, since each row grows to many before the sums.
+    own = taken.repartition(int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions")), "email_key")
+    totals = own.join(likeness, "content").groupBy("email_key", F.col("other").alias("content")).agg(
+        F.round(F.sum("likeness"), 6).alias("score"), F.bool_or(F.col("content") == F.col("other")).alias("has")
     )
     order = Window.partitionBy("email_key").orderBy(F.desc("score"), "content")
     new = totals.where(~F.col("has") & (F.col("score") > 0)).withColumn("rank", F.row_number().over(order).cast("bigint"))
