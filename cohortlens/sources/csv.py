@@ -8,8 +8,9 @@ reads; files are then grouped by (delimiter, header) and each group is read
 with one ``spark.read.csv`` call, so reordered or extra columns map by name.
 Every column reads as a string.
 
-Fields may hold line breaks, so a file can't be split: it is read by one task.
-Cut large exports into several files.
+Fields may hold line breaks, and Spark can't split such a file: one task reads it.
+Large files are therefore first scanned as plain lines, and split like any other
+text unless a quoted field goes on in the next line.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEAD_CHARS = 8192
 # Bytes first read of a file: enough for HEAD_CHARS characters of UTF-8.
 HEAD_BYTES = 4 * HEAD_CHARS
 BOM = "﻿"
+# Files beyond this size are worth a scan to find out whether they can be split.
+LARGE_BYTES = 128 << 20
 
 
 class MissingHeader(ValueError):
@@ -38,6 +41,7 @@ class CsvFile(NamedTuple):
     path: str
     delimiter: str
     header: tuple[str, ...]
+    size: int
 
     @property
     def name(self) -> str:
@@ -85,7 +89,7 @@ def csv_files(spark: SparkSession, paths: Sequence[str], delimiters: Mapping[str
                     stream.close()
                 found = read_header(raw.decode("utf-8", errors="replace"), want >= size, given)
                 want *= 4
-            yield CsvFile(file.toString(), *found)
+            yield CsvFile(file.toString(), *found, size)
 
 
 def _literal_path(path: str) -> str:
@@ -93,16 +97,33 @@ def _literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def _read_alike(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """One CSV read for files sharing a delimiter and header."""
+def _file_path() -> Column:
+    """The path of each row's file; Spark reports it in URL form, where '+' stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def splittable_files(spark: SparkSession, files: Sequence[CsvFile]) -> set[str]:
+    """Paths of the files in which no quoted field holds a line break.
+
+    A field that goes on in the next line leaves an odd number of quotes in this one.
+    """
+    if not files:
+        return set()
+    lines = spark.read.text([_literal_path(f.path) for f in files]).where(F.col("value").contains('"'))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # One row per file at most.
+    broken = lines.where(quotes % 2 == 1).select(_file_path().alias("path")).distinct().collect()
+    return {f.path for f in files} - {row["path"] for row in broken}
+
+
+def _read_alike(spark: SparkSession, files: Sequence[CsvFile], split: bool) -> DataFrame:
+    """One CSV read for files sharing a delimiter and header, and whether they can be split."""
     header = files[0].header
     schema = ", ".join(f"`_c{i}` string" for i in range(len(header)))
-    # Spark reports paths in URL form, where '+' stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     df = (
         spark.read.option("header", True)
         .option("sep", files[0].delimiter)
-        .option("multiLine", True)
+        .option("multiLine", not split)
         .option("escape", '"')
         .option("quote", '"')
         .option("maxColumns", max(20480, 2 * len(header)))
@@ -114,28 +135,32 @@ def _read_alike(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     )
     return df.select(
         *[F.col(f"_c{i}").alias(n or f"_c{i}") for i, n in enumerate(header)],
-        path.alias("_file"),
+        _file_path().alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
     )
 
 
 def csv_auto_scan(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str] = (), delimiters: Mapping[str, str] | None = None
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str] = (), delimiters: Mapping[str, str] | None = None,
+    large_bytes: int = LARGE_BYTES,
 ) -> DataFrame:
-    """All rows of the CSV files under ``paths`` as string columns plus ``_file``, the file's path.
+    """All rows of the CSV files under ``paths`` as string columns, with their place.
 
-    Fails with :class:`MissingHeader` when a file lacks a ``required`` column.
+    ``_file`` is the file's path and ``_block`` the byte where the part of it
+    begins that the row's task read.  Fails with :class:`MissingHeader` when a file lacks a ``required`` column.
     """
     alike: dict[tuple, list[CsvFile]] = defaultdict(list)
-    for file in csv_files(spark, paths, delimiters):
+    files = list(csv_files(spark, paths, delimiters))
+    split = splittable_files(spark, [f for f in files if f.size > large_bytes])
+    for file in files:
         for column in required:
             if column not in file.header:
                 raise MissingHeader(f"{file.name} has no column {column}")
-        alike[file.delimiter, file.header].append(file)
+        alike[file.delimiter, file.header, file.path in split].append(file)
     if not alike:
         raise FileNotFoundError(f"no CSV files under {list(paths)}")
-    frames = [_read_alike(spark, files) for files in alike.values() if files[0].header]
+    frames = [_read_alike(spark, group, parts) for (_, header, parts), group in alike.items() if header]
     if not frames:
-        return spark.createDataFrame([], "_file string")
+        return spark.createDataFrame([], "_file string, _block bigint")
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)

@@ -29,14 +29,16 @@ HEADERS = {
 def number_rows(scanned: DataFrame, out: str) -> DataFrame:
     """Rows of a CSV scan with ``row_no``: files in name order, then lines.
 
-    A file is read by one task, so its rows get running ids; only one row per
-    file takes part in working out where each file's numbers start.
+    One task reads a file, or a part of a large one, from start to end, so its
+    rows get running ids; only one row per part takes part in working out where
+    each part's numbers start.
     """
+    place = ["_file", "_block"]
     rows = write_parquet(scanned.withColumn("_line", F.monotonically_increasing_id()), out)
-    files = rows.groupBy("_file").agg(F.min("_line").alias("first"), F.count(F.lit(1)).alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = files.select("_file", (before + 1 - F.col("first")).alias("_start"))
-    return rows.join(starts, "_file").withColumn("row_no", F.col("_line") + F.col("_start")).drop("_file", "_line", "_start")
+    parts = rows.groupBy(*place).agg(F.min("_line").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.select(*place, (before + 1 - F.col("first")).alias("_start"))
+    return rows.join(starts, place).withColumn("row_no", F.col("_line") + F.col("_start")).drop(*place, "_line", "_start")
 
 
 def import_exports(
@@ -60,7 +62,7 @@ def import_exports(
             (F.nullif(F.col(f"`{header}`"), F.lit("")) if header in scanned.columns else F.lit(None).cast("string")).alias(column)
             for header, column in names.items()
         ]
-        tables[table] = number_rows(scanned.select(*columns, "_file"), fresh_folder(spark, f"exports/{table}"))
+        tables[table] = number_rows(scanned.select(*columns, "_file", "_block"), fresh_folder(spark, f"exports/{table}"))
     return Exports(
         members=tables["member_report"], directory=tables["user_directory"],
         accounts=tables["account_roster"], activity=tables["lesson_consumption"],

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.sources.csv import MissingHeader, csv_auto_scan, read_header, source_profile
-from cohortlens.sources.exports import import_exports
+from cohortlens.sources.exports import import_exports, number_rows
 
 
 def test_whole_header_is_read(spark, tmp_path):
     names = [f"a_rather_long_column_name_{i}" for i in range(3000)]
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(3000))) + "\n", encoding="utf-8")
     df = csv_auto_scan(spark, [str(tmp_path)])
-    assert df.columns == [*names, "_file"]
+    assert df.columns == [*names, "_file", "_block"]
     assert df.select(names[-1]).first()[0] == "2999"
 
 
@@ -31,6 +31,25 @@ def test_any_file_name(spark, tmp_path, name):
     assert [tuple(r) for r in source_profile(spark, [str(tmp_path)]).collect()] == [(name, 2, ";", ["a", "b"])]
 
 
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    def text(field):
+        return "\ufeffn;t\r\n" + "".join(f'{n};"{field}"\r\n' for n in range(3_000))
+
+    (tmp_path / "plain.csv").write_text(text('a ""quoted"" ; text'), encoding="utf-8", newline="")
+    (tmp_path / "broken.csv").write_text(text("two\nlines"), encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        scanned = csv_auto_scan(spark, [str(tmp_path)], large_bytes=20_000)
+        rows = number_rows(scanned, f"file://{tmp_path}/rows").orderBy("row_no").collect()
+        blocks = {r[0].rsplit("/", 1)[-1]: r[1] for r in scanned.groupBy("_file").agg(F.count_distinct("_block")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert blocks["broken.csv"] == 1 and blocks["plain.csv"] > 5
+    assert [r["row_no"] for r in rows] == list(range(1, 6_001))
+    assert [r["n"] for r in rows] == [str(n) for n in range(3_000)] * 2
+    assert {r["t"] for r in rows[:3_000]} == {"two\nlines"} and {r["t"] for r in rows[3_000:]} == {'a "quoted" ; text'}
+
+
 def test_source_headers_delimiters_and_order(spark, tmp_path):
     files = {
         # Made-up exports; the first has more commas than semicolons.
