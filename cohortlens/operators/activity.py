@@ -25,7 +25,6 @@ from cohortlens.functions.text import (
     strip_ws,
 )
 from cohortlens.operators.directory import join_directory
-from cohortlens.operators.members import top_owner
 from cohortlens.rules import Rules
 
 ACTIVITY_TEXT = [
@@ -189,20 +188,22 @@ def activity_rows(in_scope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def activity_by_company(in_scope: DataFrame) -> DataFrame:
     """Per company: modal owner, rows, distinct users and distinct contents.
 
-    Equal (company, owner, user, content) rows are counted first; both the
-    owner's and the other figures come from these counts.
+    Every row counts once for its owner, its user and its content, so one pass
+    and one shuffle of these counts serve all figures.
     """
-    rows = (
-        in_scope.where(F.col("company") != F.lit(""))
-        .groupBy("company", "owner", "email_key", "content").agg(F.count(F.lit(1)).alias("n"))
+    counted = [("owner", "owner"), ("user", "email_key"), ("content", "content")]
+    sides = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in counted])
+    counts = (
+        in_scope.where(F.col("company") != F.lit("")).select("company", F.inline(sides))
+        .groupBy("company", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    figures = rows.groupBy("company").agg(
-        F.sum("n").alias("total"),
-        F.count_distinct("email_key").alias("users"),
-        F.count_distinct("content").alias("contents"),
+    owner = F.when(F.col("kind") == "owner", F.struct((-F.col("n")).alias("less"), F.col("value").alias("owner")))
+    figures = counts.groupBy("company").agg(
+        F.min(owner).alias("top"),
+        F.sum(F.when(F.col("kind") == "owner", F.col("n"))).alias("total"),
+        *[F.count_if((F.col("kind") == kind) & F.col("value").isNotNull()).alias(f"{kind}s") for kind in ("user", "content")],
     )
-    owners = top_owner(rows.groupBy("company", "owner").agg(F.sum("n").alias("n")))
-    return figures.join(owners, "company").select("company", "owner", "total", "users", "contents")
+    return figures.select("company", F.col("top.owner").alias("owner"), "total", "users", "contents")
 
 
 def company_ranking(by_company: DataFrame) -> DataFrame:
