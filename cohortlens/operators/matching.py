@@ -33,6 +33,9 @@ from cohortlens.operators.accounts import (
 )
 from cohortlens.rules import Rules
 
+# Largest table of account-key substrings, in rows, that is shipped to every executor.
+INDEX_ROW_LIMIT = 1_000_000
+
 
 def ngrams(col: Column, n: int) -> Column:
     """Distinct substrings of length ``n`` of a string (empty when shorter)."""
@@ -179,6 +182,7 @@ class KeyIndex:
     owner_gram_weight: DataFrame  # gram, weight
     owner_subs: DataFrame  # key, folded
     earliest: DataFrame  # key, pick (first_row, owner)
+    small: bool  # whether even the largest of them can be broadcast
 
 
 @dataclass
@@ -197,8 +201,8 @@ class AccountDimensions:
     def key_index(self, n: int) -> KeyIndex:
         """The containment tables for substring length ``n``, cached.
 
-        Only built for rosters within the broadcast bound; each table has at
-        most a few rows per roster key.
+        Only built for rosters within the broadcast bound.  A key has more
+        substrings than n-grams, so counting these rows bounds every table.
         """
         if n not in self._indexes:
             status_keys = self.folded_status.where(F.length("folded_key") >= n).select(
@@ -213,14 +217,16 @@ class AccountDimensions:
             earliest = owner_rows.groupBy("key").agg(
                 F.min(F.struct("first_row", "owner")).alias("pick")
             )
+            subs = _cached(key_substrings(owner_keys, n))
             self._indexes[n] = KeyIndex(
                 status_keys=_cached(status_keys),
                 status_block=_cached(key_block(status_grams, gram_weights(status_grams))),
                 owner_keys=_cached(owner_keys),
                 owner_grams=_cached(owner_grams),
                 owner_gram_weight=_cached(gram_weights(owner_grams)),
-                owner_subs=_cached(key_substrings(owner_keys, n)),
+                owner_subs=subs,
                 earliest=_cached(earliest),
+                small=subs.count() <= INDEX_ROW_LIMIT,
             )
         return self._indexes[n]
 
@@ -297,7 +303,7 @@ def _containment(tiered: DataFrame, dims: AccountDimensions, rules: Rules):
         status_keys, owner_keys = idx.status_keys, idx.owner_keys
         inside = contained_keys(open_names, status_keys, n, True, block=idx.status_block)
         around = containing_keys(
-            open_names, owner_keys, n, True,
+            open_names, owner_keys, n, idx.small,
             key_grams=idx.owner_grams, gram_weight=idx.owner_gram_weight, key_subs=idx.owner_subs,
         )
     else:

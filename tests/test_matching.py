@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import fold_text
+from cohortlens.operators import matching
 from cohortlens.operators.matching import (
     AccountDimensions,
     ambiguous_owner_matches,
@@ -119,8 +120,9 @@ def brute_force(accounts, names, rules=RULES):
     return out
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_blocked_join_agrees_with_nested_loops(spark, small):
+@pytest.mark.parametrize("small, index_rows", [(False, 0), (True, 10), (True, 1_000_000)])
+def test_blocked_join_agrees_with_nested_loops(spark, monkeypatch, small, index_rows):
+    monkeypatch.setattr(matching, "INDEX_ROW_LIMIT", index_rows)
     rng = random.Random(11)
     stems = ["Grupo", "Acme", "Borealis", "Cinder", "Ação", "Norte", "Sul", "Labs", "Têxtil", "ab", "x"]
     statuses = ["Ativo", "Churn", "Inativo", None, "ativo"]
