@@ -108,6 +108,7 @@ def incremental_refresh(
     batch = context.with_activity(rows)
     ledger.write_batch(f"run-{cutoff.replace(':', '').replace(' ', 'T')}", company_partials(batch.in_scope), meta=cutoff)
     context.release_batches()
+    ledger.merge(COMPANY_TABLES)
     figures = merge_company(*(ledger.read(n, s) for n, s in COMPANY_TABLES.items()))
     figures.withColumn("high_water_mark", F.lit(cutoff)).write.mode("errorifexists").parquet(figures_out)
     return spark.read.parquet(figures_out).drop("high_water_mark")

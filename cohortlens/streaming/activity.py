@@ -57,6 +57,7 @@ def activity_by_company_stream(
         stream, f"{state}/checkpoint", ledger,
         lambda b: company_partials(_in_scope(context, b)), _release(context),
     )
+    ledger.merge(COMPANY_TABLES)
     return merge_company(*(ledger.read(n, s) for n, s in COMPANY_TABLES.items()))
 
 
@@ -70,6 +71,7 @@ def monthly_activity_stream(
         stream, f"{state}/checkpoint", ledger,
         lambda b: month_partials(_in_scope(context, b)), _release(context),
     )
+    ledger.merge(MONTH_TABLES)
     return merge_months(*(ledger.read(n, s) for n, s in MONTH_TABLES.items()))
 
 
@@ -94,6 +96,7 @@ def hourly_load_stream(spark: SparkSession, schema, landing: str, state: str) ->
     """Rows, distinct users and late rows per one-hour window of ``loaded_at``."""
     ledger = Ledger(spark, f"{state}/ledger")
     run_into_ledger(file_stream(spark, landing, schema), f"{state}/checkpoint", ledger, hour_partials)
+    ledger.merge(HOUR_TABLES)
     counts = ledger.read("hour_counts", HOUR_TABLES["hour_counts"]).groupBy("hour_start").agg(
         F.sum("n").cast("bigint").alias("rows"), F.sum("late").cast("bigint").alias("late")
     )
@@ -108,23 +111,21 @@ def hourly_load_stream(spark: SparkSession, schema, landing: str, state: str) ->
     )
 
 
-def first_partials(batch: DataFrame) -> dict[str, DataFrame]:
-    firsts = (
-        keyed_directory(batch)
-        .groupBy("email_key")
-        .agg(F.min(F.struct("row_no", "company")).alias("f"))
-        .select("email_key", "f.row_no", "f.company")
+def _first_lines(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("email_key").agg(F.min(F.struct("row_no", "company")).alias("f")).select(
+        "email_key", "f.row_no", "f.company"
     )
-    return {"firsts": firsts}
+
+
+def first_partials(batch: DataFrame) -> dict[str, DataFrame]:
+    return {"firsts": _first_lines(keyed_directory(batch))}
 
 
 def directory_first_stream(spark: SparkSession, schema, landing: str, state: str) -> DataFrame:
     """(email_key, company, first_row) over every directory file landed so far."""
     ledger = Ledger(spark, f"{state}/ledger")
     run_into_ledger(file_stream(spark, landing, schema), f"{state}/checkpoint", ledger, first_partials)
-    return (
-        ledger.read("firsts", FIRST_TABLE["firsts"])
-        .groupBy("email_key")
-        .agg(F.min(F.struct("row_no", "company")).alias("f"))
-        .select("email_key", F.col("f.company").alias("company"), F.col("f.row_no").alias("first_row"))
+    ledger.merge(FIRST_TABLE, _first_lines)
+    return _first_lines(ledger.read("firsts", FIRST_TABLE["firsts"])).select(
+        "email_key", "company", F.col("row_no").alias("first_row")
     )
