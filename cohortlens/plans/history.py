@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import email_key
+from cohortlens.functions.text import email_key, sql_whitespace_literal
 from cohortlens.plans.ledger import Ledger
 
 STATE = ["name", "cohorts", "last_access", "status", "created"]
@@ -65,3 +65,27 @@ def member_history(ledger: Ledger) -> DataFrame:
     return changes.where(F.col("state").isNotNull()).select(
         "email_key", F.col("day").alias("valid_from"), "valid_to", *[F.col(f"state.{c}") for c in STATE]
     )
+
+
+# Reference SQL (DuckDB) for the history of two exports, member_report of
+# 2025-01-01 and member_report_later of 2025-01-31.
+MEMBER_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT DATE '2025-01-01' AS day, * FROM member_report
+  UNION ALL BY NAME
+  SELECT DATE '2025-01-31' AS day, * FROM member_report_later
+), latest AS (
+  SELECT day, trim(lower(email), {sql_whitespace_literal()}) AS email_key,
+         arg_max(struct_pack({", ".join(f"{c} := {c}" for c in STATE)}), row_no) AS state
+  FROM states WHERE email IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(a.email_key, b.email_key) AS email_key,
+       CASE WHEN a.day IS NOT NULL THEN a.day ELSE b.day END AS valid_from,
+       CASE WHEN a.day IS NOT NULL AND b.state IS DISTINCT FROM a.state THEN DATE '2025-01-31' END AS valid_to,
+       {", ".join(f"coalesce(a.state, b.state).{c} AS {c}" for c in STATE)}
+FROM (FROM latest WHERE day = '2025-01-01') a FULL JOIN (FROM latest WHERE day = '2025-01-31') b USING (email_key)
+UNION ALL
+SELECT email_key, b.day, NULL, {", ".join(f"b.state.{c}" for c in STATE)}
+FROM (FROM latest WHERE day = '2025-01-01') a JOIN (FROM latest WHERE day = '2025-01-31') b USING (email_key)
+WHERE a.state IS DISTINCT FROM b.state
+"""
