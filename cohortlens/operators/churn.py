@@ -34,7 +34,7 @@ def account_figures(members: DataFrame, activity: DataFrame, accounts: DataFrame
     )
     ago = F.date_diff(F.lit(run_date), F.col("purchase_day"))
     by_lesson = activity.where(~F.col("staff")).join(accounts, activity["company"] == accounts["name"]).groupBy("account").agg(
-        F.count(F.lit(1)).alias("lessons"), F.count_distinct("email_key").alias("learners"), F.min(F.greatest(ago, F.lit(0))).alias("silent"),
+        F.count(F.lit(1)).alias("lessons"), F.count_distinct("email_key").alias("learners"), F.min(F.when(ago < 0, 0).otherwise(ago)).alias("silent"),
         F.count_if(ago <= RECENT_DAYS).alias("recent"), F.count_if(ago.between(RECENT_DAYS + 1, 2 * RECENT_DAYS)).alias("earlier"),
     )
     both = by_member.join(by_lesson, "account", "left").na.fill(0, ["lessons", "learners", "recent", "earlier"])

@@ -24,7 +24,7 @@ from cohortlens.functions.text import (
 from cohortlens.operators import accounts as acc
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
-from cohortlens.operators import changes, churn, insights, quality, recommend, repairs, sketches, viewing
+from cohortlens.operators import changes, churn, engagement, insights, quality, recommend, repairs, sketches, viewing
 from cohortlens.operators.clusters import spelling_clusters
 from cohortlens.operators.directory import directory_conflicts, directory_first
 from cohortlens.operators.matching import (
@@ -564,6 +564,19 @@ def sign_in_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.sign_in_evidence(r.adoption_base, *_views(spark, folder, r.activity_base, ["email_key"]))
 
 
+def time_to_first_lesson(spark: SparkSession, folder: str) -> DataFrame:
+    r = report(spark, folder)
+    return engagement.time_to_first_lesson(r.adoption_base, *_views(spark, folder, r.activity_base, ["email_key"]))
+
+
+def usage_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.usage_concentration(report(spark, folder).in_scope)
+
+
+def second_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.second_addresses(report(spark, folder).adoption_base)
+
+
 def lesson_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's five best new lessons; the members' lessons are written once, both steps read them."""
     rows = report(spark, folder).in_scope.select("email_key", "content").dropna().distinct()

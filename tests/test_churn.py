@@ -9,6 +9,7 @@ def figures_of(spark, rows):
     """Made-up accounts: (account, members signed in of 10, lessons)."""
     members = [(a, f"{a}{n}@x", n < signed, True) for a, signed, _ in rows for n in range(10)]
     lessons = [(a, f"{a}{n % 10}@x", dt.date(2024, 12, 1), False) for a, _, count in rows for n in range(count)]
+    lessons += [(a, f"{a}0@x", None, False) for a, _, count in rows if count > 1]  # no readable purchase day
     names = spark.createDataFrame([(a, a) for a, _, _ in rows], "name string, account string")
     return churn.account_figures(
         spark.createDataFrame(members, "company string, email_key string, accessed boolean, migrated boolean"),
@@ -26,7 +27,7 @@ def test_accounts_like_lost_ones_rate_higher(spark):
     assert set(rows) == {a for a, _, _ in kept}
     assert rows["fading"]["risk"] > 0.5 > max(r["risk"] for a, r in rows.items() if a != "fading")
     assert rows["fading"]["reason"] in churn.FIGURES and rows["fading"]["silent_days"] == churn.SILENT_DAYS
-    assert rows["kept0"]["lessons"] == 20 and rows["kept0"]["silent_days"] == 32
+    assert rows["kept0"]["lessons"] == 21 and rows["kept0"]["silent_days"] == 32
 
 
 def test_no_lost_accounts(spark):
