@@ -210,9 +210,12 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
         links = list(spanning_links([np.frombuffer(s, np.uint64) for s in table.column("ngrams").to_pylist()], percent))
         return pa.table({"src": pa.array([names[a] for a, _ in links], pa.int64()), "dst": pa.array([names[b] for _, b in links], pa.int64())})
 
+    # Sets are small to move but slow to compare, so their number of tasks follows
+    # the whole input, not the bytes that are left of it here.
+    tile = ["block", "low", "high"]
     links = (
         paired.select("block", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_name", "ngrams")
-        .groupBy("block", "low", "high").applyInArrow(verify, "src bigint, dst bigint")
+        .repartition(buckets, *tile).groupBy(*tile).applyInArrow(verify, "src bigint, dst bigint")
     )
     groups = connected_components(links).select(F.col("node").alias("set_name"), "component")
     placed = described.select("doc_id", "n_ngrams", "set_name").join(groups, "set_name", "left").select(
