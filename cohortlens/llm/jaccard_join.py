@@ -16,11 +16,14 @@ down in steps, none of which loses a link:
 
 Only connectivity is asked for, so a document leaves the search once it is
 linked; a group of copies costs about one comparison each, not one for each
-pair.  Large blocks are cut into tiles that are compared two at a time.
+pair.  Large blocks are split by the size of the documents' n-gram sets, since
+those of similar documents hardly differ in size, and what is still large is cut
+into tiles that are compared two at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -198,12 +201,22 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
     members = able.select("set_name", "n_ngrams", "ngrams").dropDuplicates(["set_name"]).join(
         blocks.select(F.col("node").alias("set_name"), F.col("component").alias("block")), "set_name"
     )
-    tiles = (
-        members.groupBy("block").agg(F.sum(F.col("n_ngrams") + GROUPS).alias("n"))
-        .select("block", F.ceil(F.col("n") / TILE_NGRAMS).cast("int").alias("tiles"))
+    # Linked sets differ in size by less than the width of a band, so they lie in one
+    # band or in two that adjoin: each set joins its own band and the one below.
+    width = max(math.log(100 / percent) * 1.0001, 0.01)
+    band = F.floor(F.log("n_ngrams") / width).cast("int")
+    weight = F.sum(F.col("n_ngrams") + GROUPS)
+    whole = members.groupBy("block").agg(weight.alias("n")).select("block", (F.col("n") > TILE_NGRAMS).alias("large"))
+    banded = members.join(whole, "block").withColumn(
+        "band", F.explode(F.when(F.col("large"), F.array(band - 1, band)).otherwise(F.array(F.lit(0))))
+    )
+    tiles = banded.groupBy("block", "band").agg(weight.alias("n")).select(
+        "block", "band", F.ceil(F.col("n") / TILE_NGRAMS).cast("int").alias("tiles")
     )
     mine = F.pmod(F.hash("set_name"), F.col("tiles"))
-    paired = members.join(tiles, "block").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    paired = banded.join(tiles, ["block", "band"]).withColumn("mine", mine).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    )
 
     def verify(table: pa.Table) -> pa.Table:
         names = table.column("set_name").to_pylist()
@@ -212,9 +225,9 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ch
 
     # Sets are small to move but slow to compare, so their number of tasks follows
     # the whole input, not the bytes that are left of it here.
-    tile = ["block", "low", "high"]
+    tile = ["block", "band", "low", "high"]
     links = (
-        paired.select("block", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_name", "ngrams")
+        paired.select("block", "band", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_name", "ngrams")
         .repartition(buckets, *tile).groupBy(*tile).applyInArrow(verify, "src bigint, dst bigint")
     )
     groups = connected_components(links).select(F.col("node").alias("set_name"), "component")
