@@ -26,6 +26,9 @@ from cohortlens.llm.segments import SegmentTable, cut, runs, spread, text_bytes,
 SPACE = "▁"
 NORMAL, CONTROL, BYTE = 1, 3, 6
 START, FALLBACK = -1, -2
+#: Segments whose ids a worker remembers.  Workers outlive their stage, and this
+#: memory then counts against later ones.
+KEPT_SEGMENTS = 250_000
 
 
 class PieceCodec:
@@ -69,7 +72,7 @@ class PieceCodec:
                 self.halves[i] = halves
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.fits = functools.lru_cache(maxsize=1 << 18)(self._fits)
+        self.fits = functools.lru_cache(maxsize=1 << 17)(self._fits)
 
     def merge(self, text: str) -> tuple[list[int], tuple[int, int]]:
         """Ids of ``text`` by merging its best pair again and again, and the last pair merged."""
@@ -173,7 +176,7 @@ class PieceCodec:
 @functools.lru_cache(maxsize=2)
 def _codec(path: str) -> tuple[PieceCodec, SegmentTable]:
     codec = PieceCodec(path)
-    return codec, SegmentTable(codec)
+    return codec, SegmentTable(codec, KEPT_SEGMENTS)
 
 
 def _column(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
