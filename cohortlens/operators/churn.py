@@ -73,12 +73,13 @@ def churn_risk(figures: DataFrame, status: DataFrame) -> DataFrame:
     model = LogisticRegression(
         weightCol="weight", regParam=0.05, standardization=False, lowerBoundsOnCoefficients=floor
     ).fit(scaler.transform(rows))
-    scored = model.transform(scaler.transform(rows)).select(
-        "account", vector_to_array("probability")[1].alias("risk"), vector_to_array("features").alias("features")
+    # Scored from the coefficients: the model itself holds its session, which can't be
+    # sent to tasks once the session has observed a table.
+    parts = [F.col("features")[n] * float(c) for n, c in enumerate(model.coefficients)]
+    risk = 1 / (1 + F.exp(-sum(parts, F.lit(float(model.intercept)))))
+    scored = scaler.transform(rows).select("account", vector_to_array("features").alias("features")).select(
+        "account", risk.alias("risk"), "features"
     )
-    raised = [
-        F.struct((F.col("features")[n] * float(c)).alias("by"), F.lit(name).alias("figure"))
-        for n, (name, c) in enumerate(zip(FIGURES, model.coefficients))
-    ]
+    raised = [F.struct(part.alias("by"), F.lit(name).alias("figure")) for name, part in zip(FIGURES, parts)]
     most = F.array_max(F.array(*raised))
     return active.join(scored, "account").select(*active.columns, "risk", F.when(most["by"] > 0, most["figure"]).alias("reason"))

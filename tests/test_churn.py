@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from cohortlens.operators import churn
 
 
@@ -34,3 +37,13 @@ def test_no_lost_accounts(spark):
     figures = figures_of(spark, [("one", 5, 3)])
     (row,) = churn.churn_risk(figures, spark.createDataFrame([("one", True)], "folded_key string, active boolean")).collect()
     assert row["risk"] is None and row["reason"] is None
+
+
+def test_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = [("lost", 1, 0), ("kept", 9, 20)]
+    status = spark.createDataFrame([("lost", False), ("kept", True)], "folded_key string, active boolean")
+    (row,) = churn.churn_risk(figures_of(spark, rows), status).collect()
+    assert row["account"] == "kept" and row["risk"] < 0.5
