@@ -1,6 +1,7 @@
 """Token ids and piece counts against the tokenizer libraries and a plain longest match."""
 
 import itertools
+import json
 import os
 import random
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import piece_codec, token_store
-from cohortlens.llm.piece_counts import LongestMatch
+from cohortlens.llm.piece_counts import LongestMatch, count_pieces
 
 needs_files = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -61,3 +62,14 @@ def test_counts_equal_a_plain_longest_match():
             size = max((len(p) for p in pieces if word.startswith(p, at)), default=0)
             at, count = (at + size, count + 1) if size else (len(word), 1)
         assert match.count(word) == count
+
+
+def test_counts_of_more_words_than_are_remembered(spark, tmp_path):
+    vocab = {f"{digit}{end}": 0 for digit in range(10) for end in ("", "</w>")}
+    (tmp_path / "digits.json").write_text(json.dumps({"model": {"end_of_word_suffix": "</w>", "vocab": vocab}}))
+    each = 200_000  # half of them also in the next text
+    texts = spark.range(12, numPartitions=1).selectExpr(
+        "id doc_id", f"array_join(transform(sequence(1, {each}), n -> string(1000000 + id * {each // 2} + n)), ' ') text"
+    )
+    rows = count_pieces(texts, str(tmp_path / "digits.json")).collect()
+    assert sorted(tuple(r) for r in rows) == [(n, each, 7 * each) for n in range(12)]
