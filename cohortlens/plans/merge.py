@@ -105,8 +105,8 @@ def incremental_refresh(
     rows = context.exports.activity.where(F.col("loaded_at") <= F.to_timestamp(F.lit(cutoff)))
     if previous is not None:
         rows = rows.where(F.col("loaded_at") > F.to_timestamp(F.lit(previous)))
-    batch = context.with_activity(rows)
-    ledger.write_batch(f"run-{cutoff.replace(':', '').replace(' ', 'T')}", company_partials(batch.in_scope), meta=cutoff)
+    batch = context.batch_in_scope(rows, ["email_key", "content"])
+    ledger.write_batch(f"run-{cutoff.replace(':', '').replace(' ', 'T')}", company_partials(batch), meta=cutoff)
     context.release_batches()
     ledger.merge(COMPANY_TABLES)
     figures = merge_company(*(ledger.read(n, s) for n, s in COMPANY_TABLES.items()))

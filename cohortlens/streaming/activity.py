@@ -39,37 +39,33 @@ HOUR_TABLES = {
 FIRST_TABLE = {"firsts": "email_key string, row_no bigint, company string"}
 
 
-def _in_scope(context: AdoptionReport, batch: DataFrame) -> DataFrame:
-    return context.with_activity(batch).in_scope
-
-
 def _release(context: AdoptionReport):
     return context.release_batches
 
 
 def activity_by_company_stream(
-    spark: SparkSession, context: AdoptionReport, landing: str, state: str
+    spark: SparkSession, context: AdoptionReport, landing: str, state: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Per-company figures over every consumption file landed so far."""
     ledger = Ledger(spark, f"{state}/ledger")
-    stream = file_stream(spark, landing, context.exports.activity.schema)
+    stream = file_stream(spark, landing, context.exports.activity.schema, files_per_batch)
     run_into_ledger(
         stream, f"{state}/checkpoint", ledger,
-        lambda b: company_partials(_in_scope(context, b)), _release(context),
+        lambda b: company_partials(context.batch_in_scope(b, ["email_key", "content"])), _release(context),
     )
     ledger.merge(COMPANY_TABLES)
     return merge_company(*(ledger.read(n, s) for n, s in COMPANY_TABLES.items()))
 
 
 def monthly_activity_stream(
-    spark: SparkSession, context: AdoptionReport, landing: str, state: str
+    spark: SparkSession, context: AdoptionReport, landing: str, state: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Lessons and distinct users per purchase month over every landed file."""
     ledger = Ledger(spark, f"{state}/ledger")
-    stream = file_stream(spark, landing, context.exports.activity.schema)
+    stream = file_stream(spark, landing, context.exports.activity.schema, files_per_batch)
     run_into_ledger(
         stream, f"{state}/checkpoint", ledger,
-        lambda b: month_partials(_in_scope(context, b)), _release(context),
+        lambda b: month_partials(context.batch_in_scope(b, ["email_key", "month"])), _release(context),
     )
     ledger.merge(MONTH_TABLES)
     return merge_months(*(ledger.read(n, s) for n, s in MONTH_TABLES.items()))
@@ -92,10 +88,10 @@ def hour_partials(batch: DataFrame, late_days: int = 30) -> dict[str, DataFrame]
     }
 
 
-def hourly_load_stream(spark: SparkSession, schema, landing: str, state: str) -> DataFrame:
+def hourly_load_stream(spark: SparkSession, schema, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Rows, distinct users and late rows per one-hour window of ``loaded_at``."""
     ledger = Ledger(spark, f"{state}/ledger")
-    run_into_ledger(file_stream(spark, landing, schema), f"{state}/checkpoint", ledger, hour_partials)
+    run_into_ledger(file_stream(spark, landing, schema, files_per_batch), f"{state}/checkpoint", ledger, hour_partials)
     ledger.merge(HOUR_TABLES)
     counts = ledger.read("hour_counts", HOUR_TABLES["hour_counts"]).groupBy("hour_start").agg(
         F.sum("n").cast("bigint").alias("rows"), F.sum("late").cast("bigint").alias("late")
@@ -121,10 +117,10 @@ def first_partials(batch: DataFrame) -> dict[str, DataFrame]:
     return {"firsts": _first_lines(keyed_directory(batch))}
 
 
-def directory_first_stream(spark: SparkSession, schema, landing: str, state: str) -> DataFrame:
+def directory_first_stream(spark: SparkSession, schema, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """(email_key, company, first_row) over every directory file landed so far."""
     ledger = Ledger(spark, f"{state}/ledger")
-    run_into_ledger(file_stream(spark, landing, schema), f"{state}/checkpoint", ledger, first_partials)
+    run_into_ledger(file_stream(spark, landing, schema, files_per_batch), f"{state}/checkpoint", ledger, first_partials)
     ledger.merge(FIRST_TABLE, _first_lines)
     return _first_lines(ledger.read("firsts", FIRST_TABLE["firsts"])).select(
         "email_key", "company", F.col("row_no").alias("first_row")
