@@ -81,7 +81,7 @@ def publish_report(report: AdoptionReport, secret: str, out: str) -> DataFrame:
 
     The returned table lies beside the published folder, not in it.
     """
-    report.reuse(write_parquet(report.members, f"{out}/private/members"), write_parquet(report.activity, f"{out}/private/activity"))
+    report.write_enriched(f"{out}/private")
     records = write_parquet(public_records(report, secret), f"{out}/private/records")
     for name, rows in detail_lists(report).items():
         fields = [F.col("record")[c].alias(c) for c in shown_fields(rows)]

@@ -2,7 +2,7 @@
 
 Each run writes into a new version folder under the output folder: the
 enriched member and consumption tables (reused by every dataset), then the
-twelve datasets as JSON records, then a manifest of datasets, row counts and
+twelve datasets as gzipped JSON records, then a manifest of datasets, row counts and
 run date.  Only after the manifest is written is the version published, by
 atomically creating a marker file, so readers always see one
 complete snapshot and a run stopped half-way changes nothing they see.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans.report import AdoptionReport, as_of_text
-from cohortlens.plans.storage import exists, fresh_folder, read_text, write_parquet, write_text_atomically
+from cohortlens.plans.storage import exists, fresh_folder, read_text, write_text_atomically
 from cohortlens.rules import Rules
 from cohortlens.sources.publish import json_publish
 from cohortlens.sources.tables import load_exports, load_rules
@@ -66,20 +66,13 @@ def snapshot_refresh(
     version = f"v-{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     base = f"{out}/{version}"
 
-    # Persist the two enriched tables once; all datasets read them.  The
-    # writes are independent Spark jobs, submitted together so small ones
-    # do not wait on large ones.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        members, activity = pool.map(
-            lambda item: write_parquet(item[0], f"{base}/_tables/{item[1]}"),
-            [(report.members, "members"), (report.activity, "activity")],
-        )
-    report.reuse(members, activity)
+    # All datasets read the enriched tables, which are written once.
+    report.write_enriched(f"{base}/_tables")
 
     def publish(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
         written = Observation()
-        json_publish(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{base}/{name}")
+        json_publish(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{base}/{name}", compression="gzip")
         return name, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
@@ -118,8 +111,7 @@ def published_records(report: AdoptionReport) -> DataFrame:
 
     The enriched tables are written once and shared by all datasets.
     """
-    out = fresh_folder(report.spark, "records")
-    report.reuse(write_parquet(report.members, f"{out}/members"), write_parquet(report.activity, f"{out}/activity"))
+    report.write_enriched(fresh_folder(report.spark, "records"))
     parts = []
     for name, df in report.published().items():
         fields = [x for c in df.columns if c != "row_no" for x in (F.lit(c), F.col(c).cast("string"))]

@@ -109,3 +109,16 @@ def test_figures_read_what_they_need(report):
     plan = report.adoption_by_company()._jdf.queryExecution().optimizedPlan().toString()
     assert "directory_company" not in plan
     assert "mode(" not in plan
+
+
+def test_snapshot_holds_only_what_its_readers_need(spark, data_dir, tmp_path):
+    out = f"file://{tmp_path}/published"
+    sizes = {d: n for d, n, _ in rows(snapshot.snapshot_refresh(spark, str(data_dir / "sf0.001"), out, q.REPORT_RULES, q.REPORT_DATE))}
+    current = snapshot.current_snapshot(spark, out)
+    enriched = spark.read.parquet(f"{current}/_tables/activity")
+    assert not {"loaded_at", "hint", "cohort_company", "directory_company", "purchase_day"} & set(enriched.columns)
+    files = [p for p in tmp_path.rglob("part-*") if p.parent.name == "activity_rows"]
+    assert files and all(p.name.endswith(".json.gz") for p in files)
+    published = snapshot.read_dataset(spark, out, "activity_rows")
+    want = q.activity_rows(spark, str(data_dir / "sf0.001")).select(*published.columns)
+    assert published.count() == sizes["activity_rows"] and rows(published) == rows(want)
