@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import activity as act
 from cohortlens.operators import members as mem
 from cohortlens.plans.report import AdoptionReport
-from cohortlens.plans.storage import exists, read_text, write_parquet, write_text_atomically
+from cohortlens.plans.storage import exists, read_text, write_text_atomically
 from cohortlens.sources.publish import json_publish
 
 PRIVATE = ("name", "email", "enrollment")
@@ -50,8 +50,8 @@ def pseudonym(key: Column, secret: str) -> Column:
 
 
 def detail_lists(report: AdoptionReport) -> dict[str, DataFrame]:
-    """The report's detail lists with each row's ``email_key``."""
-    keep = ["email_key"]
+    """The report's detail lists with each row's ``person``."""
+    keep = ["person"]
     base, members = report.adoption_base, report.members
     return {
         "accessed_members": mem.member_rows(base.where("accessed"), keep),
@@ -63,27 +63,26 @@ def detail_lists(report: AdoptionReport) -> dict[str, DataFrame]:
 
 
 def shown_fields(rows: DataFrame) -> list[str]:
-    return [c for c in rows.columns if c not in (*PRIVATE, "row_no", "email_key")]
+    return [c for c in rows.columns if c not in (*PRIVATE, "row_no", "person")]
 
 
-def public_records(report: AdoptionReport, secret: str) -> DataFrame:
+def public_records(lists: dict[str, DataFrame]) -> DataFrame:
     """(dataset, row_no, person, record) of the detail lists, each record without personal fields."""
     parts = []
-    for name, rows in detail_lists(report).items():
+    for name, rows in lists.items():
         fields = [x for c in shown_fields(rows) for x in (F.lit(c), F.col(c))]
-        parts.append(rows.select(F.lit(name).alias("dataset"), "row_no", "email_key", F.create_map(*fields).alias("record")))
-    out = functools.reduce(DataFrame.unionByName, parts)
-    return out.select("dataset", "row_no", pseudonym(F.col("email_key"), secret).alias("person"), "record")
+        parts.append(rows.select(F.lit(name).alias("dataset"), "row_no", "person", F.create_map(*fields).alias("record")))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def publish_report(report: AdoptionReport, secret: str, out: str) -> DataFrame:
     """Publish the lists under ``out``/public as JSON records; return them with their row numbers.
 
-    The returned table lies beside the published folder, not in it.
+    Pseudonyms are worked out once per row, while the enriched tables are written
+    beside the published folder.  Both the lists and the returned rows read these.
     """
-    report.write_enriched(f"{out}/private")
-    records = write_parquet(public_records(report, secret), f"{out}/private/records")
-    for name, rows in detail_lists(report).items():
-        fields = [F.col("record")[c].alias(c) for c in shown_fields(rows)]
-        json_publish(records.where(F.col("dataset") == name).select("person", *fields), f"{out}/public/{name}")
-    return records
+    report.write_enriched(f"{out}/private", person=pseudonym(F.col("email_key"), secret))
+    lists = detail_lists(report)
+    for name, rows in lists.items():
+        json_publish(rows.select("person", *shown_fields(rows)), f"{out}/public/{name}")
+    return public_records(lists)

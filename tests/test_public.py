@@ -34,3 +34,10 @@ def test_another_secret_gives_other_people(spark):
     keys = spark.createDataFrame([("a@x",), ("b@x",), (None,)], "k string")
     one, two = (keys.select(public.pseudonym(keys["k"], s).alias("p")).collect() for s in ("s1", "s2"))
     assert one[2]["p"] is None and len({r["p"] for r in one + two}) == 5
+
+
+def test_rows_are_written_once_beside_the_public_folder(spark, tmp_path):
+    report = golden_report(spark)
+    public.publish_report(report, "a secret made up for this test", f"file://{tmp_path}/report")
+    assert {p.name for p in (tmp_path / "report" / "private").iterdir()} == {"members", "activity"}
+    assert "person" in report.members.columns and "person" in report.activity.columns
