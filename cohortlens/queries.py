@@ -39,7 +39,7 @@ from cohortlens.operators.matching import (
 )
 from cohortlens.plans import history, public
 from cohortlens.plans.ledger import Ledger
-from cohortlens.plans.report import AdoptionReport, broadcast_if_small
+from cohortlens.plans.report import AdoptionReport
 from cohortlens.plans.snapshot import published_records, snapshot_refresh as refresh_snapshot
 from cohortlens.plans.storage import fresh_folder, shared_folder, write_parquet
 from cohortlens.sources.publish import json_publish as publish_json, read_published
@@ -578,10 +578,11 @@ def second_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lesson_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each member's five best new lessons; the members' lessons are written once, both steps read them."""
+    """Each member's five best new lessons; what several steps read is written once."""
     rows = report(spark, folder).in_scope.select("email_key", "content").dropna().distinct()
     taken = write_parquet(rows, fresh_folder(spark, "lessons_taken"))
-    return recommend.lesson_recommendations(taken, broadcast_if_small(recommend.lesson_likeness(taken)))
+    likeness = write_parquet(recommend.lesson_likeness(taken), fresh_folder(spark, "lesson_likeness"))
+    return recommend.lesson_recommendations(taken, likeness)
 
 
 # Graph and estimates.

@@ -31,3 +31,24 @@ def test_suggestions_equal_a_plain_computation(spark):
     got = {tuple(r) for r in lesson_recommendations(table, lesson_likeness(table), 3).collect()}
     assert got == plain(taken, 3)
     assert not {r for r in got if r[0] in ("all", "alone")}
+
+
+def most_rows(plan):
+    """The most rows that a step of an executed plan put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(plan.executedPlan())
+    metric = plan.metrics().get("numOutputRows")
+    inner = [plan.plan()] if plan.nodeName().endswith("QueryStage") else []
+    children = [plan.children().apply(n) for n in range(plan.children().size())]
+    return max([metric.get().value() if metric.isDefined() else 0, *map(most_rows, inner + children)])
+
+
+def test_scores_are_added_up_side_by_side(spark):
+    rnd = random.Random(7)
+    taken = sorted({(f"m{rnd.randrange(40)}", f"Lição {rnd.randrange(40)}") for _ in range(700)})
+    table = spark.createDataFrame(taken, "email_key string, content string")
+    likeness = lesson_likeness(table).persist()
+    found = lesson_recommendations(table, likeness, 4)
+    assert {tuple(r) for r in found.collect()} == plain(taken, 4)
+    # One row per member's lesson and lesson of the catalogue would be 40 times as many.
+    assert len(taken) <= most_rows(found._jdf.queryExecution().executedPlan()) < 10 * len(taken)
