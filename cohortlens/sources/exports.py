@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.plans.report import broadcast_if_small
 from cohortlens.plans.storage import fresh_folder, write_parquet
 from cohortlens.sources.csv import csv_auto_scan
 from cohortlens.sources.tables import OPTIONAL_MEMBER_COLUMNS, Exports
@@ -31,14 +32,14 @@ def number_rows(scanned: DataFrame, out: str) -> DataFrame:
 
     One task reads a file, or a part of a large one, from start to end, so its
     rows get running ids; only one row per part takes part in working out where
-    each part's numbers start.
+    each part's numbers start.  These rows go to the lines, which stay where they are.
     """
     place = ["_file", "_block"]
     rows = write_parquet(scanned.withColumn("_line", F.monotonically_increasing_id()), out)
     parts = rows.groupBy(*place).agg(F.min("_line").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = parts.select(*place, (before + 1 - F.col("first")).alias("_start"))
-    return rows.join(starts, place).withColumn("row_no", F.col("_line") + F.col("_start")).drop(*place, "_line", "_start")
+    return rows.join(broadcast_if_small(starts), place).withColumn("row_no", F.col("_line") + F.col("_start")).drop(*place, "_line", "_start")
 
 
 def import_exports(

@@ -50,6 +50,22 @@ def test_large_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
     assert {r["t"] for r in rows[:3_000]} == {"two\nlines"} and {r["t"] for r in rows[3_000:]} == {'a "quoted" ; text'}
 
 
+def test_lines_are_numbered_where_they_are(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{name}{n}\n" for n in range(50)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = number_rows(csv_auto_scan(spark, [str(tmp_path)]), f"file://{tmp_path}/rows")
+        found = [tuple(r) for r in rows.orderBy("row_no").select("row_no", "n").collect()]
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == list(enumerate([f"{name}{n}" for name in "ab" for n in range(50)], 1))
+    # A sort-merge join would send all lines of a file to one task.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_source_headers_delimiters_and_order(spark, tmp_path):
     files = {
         # Made-up exports; the first has more commas than semicolons.
